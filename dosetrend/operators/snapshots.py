@@ -1,0 +1,70 @@
+"""Upsert tables kept as numbered parquet snapshots.
+
+Plain parquet cannot update rows in place, and a Spark job may not overwrite
+the folder it reads. An upsert table is therefore a folder of snapshots,
+``<root>/v=<version>``, each a complete table; a snapshot counts once Spark's
+commit wrote its ``_SUCCESS`` marker, and readers take the highest committed
+one. Writing version ``v`` from the newest committed version below ``v`` is
+deterministic, so a retried batch rewrites the same snapshot and nothing is
+applied twice. A table format with MERGE (Delta Lake, Iceberg) can replace
+this module without changing any operator.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose snapshot finished writing, ascending."""
+    fs, jvm = _fs(spark, root)
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+def snapshot_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot (below ``below`` when given), or None."""
+    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
+    if not versions:
+        return None
+    return spark.read.parquet(snapshot_path(root, versions[-1]))
+
+
+def commit_version(
+    spark: SparkSession,
+    root: str,
+    version: int,
+    merge: Callable[[DataFrame | None], DataFrame],
+) -> str:
+    """Write snapshot ``version`` as ``merge(previous committed snapshot)``."""
+    previous = read_latest(spark, root, below=version)
+    out = snapshot_path(root, version)
+    merge(previous).write.mode("overwrite").parquet(out)
+    return out
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """One above the newest committed version (0 for a new table)."""
+    versions = committed_versions(spark, root)
+    return versions[-1] + 1 if versions else 0
