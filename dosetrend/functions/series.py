@@ -62,20 +62,9 @@ def series_constant(values: Column | str, n: int) -> Column:
     return F.greatest(*es) == F.least(*es) if n > 1 else F.lit(True)
 
 
-def standardized(values: Column | str, n: int) -> Column:
-    """``(v - mean) / ||v - mean||`` per element, or NULL when undefined.
-
-    Undefined means a missing or non-finite value, or a constant series. The
-    dot product of two standardized series is their Pearson correlation, so
-    each series is centred and scaled once instead of once per pair.
-    """
-    es = elements(values, n)
-    mean = add_all(es) / F.lit(float(n))
-    centred = [e - mean for e in es]
-    norm = F.sqrt(add_all([c * c for c in centred]))
-    z = F.array(*[c / norm for c in centred])
-    ok = series_all_finite(values, n) & ~series_constant(values, n)
-    return F.when(ok, z)
+def series_valid(values: Column | str, n: int) -> Column:
+    """True when a series can be correlated: all values finite and not all equal."""
+    return series_all_finite(values, n) & ~series_constant(values, n)
 
 
 def dot(a: Column | str, b: Column | str, n: int) -> Column:

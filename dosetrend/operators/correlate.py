@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetrend.constants import DEFAULT_YEARS, OPPOSED_BELOW
-from dosetrend.functions.series import clamp, dot, standardized
+from dosetrend.functions.series import add_all, clamp, dot, elements, series_valid
 from dosetrend.operators.series import series_length
 
 # Standardized series that may be broadcast: each is 27 doubles and a short
@@ -34,9 +34,25 @@ MAX_BROADCAST_SERIES = 250_000
 
 
 def standardize(series: DataFrame, keys: Sequence[str], prefix: str, years: tuple[int, int], values: str) -> DataFrame:
-    """``prefix + key`` columns and the standardized series ``prefix + 'z'``."""
+    """``prefix + key`` columns and the standardized series ``prefix + 'z'``.
+
+    ``z = (v - mean) / ||v - mean||`` per element, NULL when the series holds
+    a missing or non-finite value or is constant. The dot product of two such
+    series is their Pearson correlation. Built in three projections (mean,
+    centred values, scaled values) so each expression stays linear in the
+    series length.
+    """
     n = series_length(years)
-    return series.select(*[F.col(k).alias(prefix + k) for k in keys], standardized(values, n).alias(prefix + "z"))
+    renamed = [F.col(k).alias(prefix + k) for k in keys]
+    key_cols = [prefix + k for k in keys]
+    step1 = series.select(
+        *renamed, F.col(values).alias("_v"), series_valid(values, n).alias("_ok"),
+        (add_all(elements(values, n)) / F.lit(float(n))).alias("_mean"),
+    )
+    step2 = step1.select(*key_cols, "_ok", F.array(*[e - F.col("_mean") for e in elements("_v", n)]).alias("_c"))
+    step3 = step2.select(*key_cols, "_ok", "_c", F.sqrt(add_all([e * e for e in elements("_c", n)])).alias("_norm"))
+    z = F.array(*[e / F.col("_norm") for e in elements("_c", n)])
+    return step3.select(*key_cols, F.when(F.col("_ok"), z).alias(prefix + "z"))
 
 
 def pair_correlations(
