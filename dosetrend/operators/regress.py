@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from dosetrend.functions.series import add_all, at, year_positions
 from dosetrend.functions.stats import t_quantile, t_two_sided_p_col
 
-NULL = F.lit(None).cast("double")
+
+
+def _null() -> Column:
+    """A typed NULL double (built per call: a column needs an active session)."""
+    return F.lit(None).cast("double")
 
 
 class _Window:
@@ -49,8 +53,8 @@ def fit_trend(
     n_col = F.lit(w.n).cast("long").alias("n")
     if w.n < 2 or w.sxx == 0:
         return series.select(
-            *keys, values, n_col, NULL.alias("slope"), NULL.alias("intercept"), NULL.alias("r2"),
-            NULL.alias("ssr"), F.lit(None).cast("array<double>").alias("e"),
+            *keys, values, n_col, _null().alias("slope"), _null().alias("intercept"), _null().alias("r2"),
+            _null().alias("ssr"), F.lit(None).cast("array<double>").alias("e"),
         )
     ys = [at(values, p) for p in w.pos]
     ybar = add_all(ys) / F.lit(float(w.n))
@@ -81,7 +85,7 @@ def trend_inference(fit: DataFrame, years: tuple[int, int], lo: int, hi: int) ->
     dfree = w.n - 2
     if dfree < 1 or w.sxx == 0:
         return fit.withColumns(
-            {c: NULL for c in ("adj_r2", "slope_se", "intercept_se", "t", "p", "ci_low", "ci_high", "f")}
+            {c: _null() for c in ("adj_r2", "slope_se", "intercept_se", "t", "p", "ci_low", "ci_high", "f")}
         )
     q = t_quantile(0.975, dfree)
     s2 = F.col("ssr") / F.lit(float(dfree))
@@ -109,7 +113,7 @@ def residual_diagnostics(fit: DataFrame, n: int) -> DataFrame:
     """
     if n < 1:
         return fit.withColumns(
-            {c: NULL for c in ("log_likelihood", "aic", "bic", "durbin_watson", "skew", "kurtosis", "jarque_bera")}
+            {c: _null() for c in ("log_likelihood", "aic", "bic", "durbin_watson", "skew", "kurtosis", "jarque_bera")}
         )
     es = [at("e", i) for i in range(n)]
     ssr = F.col("ssr")
