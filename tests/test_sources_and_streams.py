@@ -1,0 +1,158 @@
+"""Readers, writers and streaming jobs: round trips and restarts on invented files."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from dosetrend.operators import snapshots
+from dosetrend.operators.reference_data import clean_directory, parse_series_lines, population_long
+from dosetrend.operators.versions import latest_versions
+from dosetrend.plans.fact_jobs import yearly_totals
+from dosetrend.plans.trend_jobs import class_series
+from dosetrend.plans.tables import Tables
+from dosetrend.sources.readers import (
+    read_correlation_pairs,
+    read_ndc_directory_csv,
+    read_series_text,
+    read_utilization,
+    read_utilization_csv,
+)
+from dosetrend.sources.writers import write_pair_lines, write_series_text
+from dosetrend.streaming.jobs import merge_latest_batch, read_table, running_opioid_series, running_yearly_totals, upsert_current_facts
+
+from conftest import data_dir
+from helpers import assert_same_rows
+
+HEADER = (
+    "Utilization Type,State,Labeler Code,Product Code,Package Size,Year,Quarter,Product Name,Suppression Used,"
+    "Units Reimbursed,Number of Prescriptions,Total Amount Reimbursed,Medicaid Amount Reimbursed,"
+    "Non Medicaid Amount Reimbursed,Quarter Begin,Quarter Begin Date,Latitude,Longitude,Location,NDC\n"
+)
+
+
+def test_csv_facts_keep_quoted_commas_and_nested_folders(spark, tmp_path):
+    nested = tmp_path / "2001" / "part"
+    nested.mkdir(parents=True)
+    (nested / "utilization_2001.csv").write_text(
+        HEADER
+        + 'FFSU,CA,00012,0340,05,2001,1,"ACME, LTD",false,12.5,3,1,1,0,1/1,01/01/2001,34.1,-118.2,"(34.1, -118.2)",00012034005\n'
+        + "MCOU,NY,00012,0340,05,2001,2,PLAIN,false,7\n"
+    )
+    rows = sorted(read_utilization_csv(spark, str(tmp_path)).collect(), key=lambda r: r.state)
+    assert [r.product_name for r in rows] == ["ACME, LTD", "PLAIN"]
+    assert rows[0].location == "(34.1, -118.2)" and rows[0].ndc == "00012034005"
+    assert rows[1].ndc is None and rows[1].units_reimbursed == "7"
+    assert rows[0].source_file == "utilization_2001.csv" and rows[0].loaded_at is not None
+
+
+def test_directory_csv_with_byte_order_mark_and_blanks(spark, tmp_path):
+    header = ",".join(f'"c{i}"' for i in range(19))
+    row = ['"Brand"', '"00012-340-05"', '" 200 mg "', '"N/A"'] + ['"x, y"'] * 15
+    (tmp_path / "substance.csv").write_text("\ufeff" + header + "\n" + ",".join(row), encoding="utf-8")
+    got = clean_directory(read_ndc_directory_csv(spark, str(tmp_path))).first()
+    assert got.ndc_package_code == "00012-340-05" and got.strength == "200 mg" and got.dosage_form is None
+    assert got.item == "0001234005" and got.canonical_item == "00012034005" and got.route == "x, y"
+
+
+def test_series_text_round_trip(spark, tmp_path):
+    series = spark.createDataFrame(
+        [("2", [1.0, 1.2345678e7, 0.1]), ("10", [0.0, -3.5, 1e-5])], "item string, values array<double>"
+    )
+    path = str(tmp_path / "series")
+    write_series_text(series, path, ["item"])
+    lines = read_series_text(spark, path).orderBy("path", "line_no").collect()
+    assert [line.line.split(",")[0] for line in lines] == ["10", "2"]
+    parsed = parse_series_lines(
+        read_series_text(spark, path).withColumn("path", F.lit("x/trend_short/part")), long_width=3
+    ).collect()
+    assert sorted((r.key, tuple(r["values"])) for r in parsed) == sorted((r.item, tuple(r["values"])) for r in series.collect())
+
+
+def test_archive_lines_layouts_and_bad_lines(spark):
+    lines = spark.createDataFrame(
+        [
+            ("a/trend_x/p", 1, "11,1.0,2.0,3.0,\t"),
+            ("a/trend_x/p", 2, "11,CA,1.0,NaN,3.0"),
+            ("a/trend_x/p", 3, "11,1.0,2.0"),
+            ("a/trend_x/p", 4, "11,1.0,x,3.0"),
+            ("a/trend_x/p", 5, "   "),
+            ("a/trend_nonopioid_state/p", 6, "CA,1.0"),
+            ("a/trend_nonopioid_state/p", 7, "CA,1.0,2.0"),
+        ],
+        "path string, line_no long, line string",
+    )
+    got = {r.line_no: r for r in parse_series_lines(lines, long_width=3, short_width=1).collect()}
+    assert 5 not in got
+    assert got[1].reason is None and got[1].state is None and got[1]["values"] == [1.0, 2.0, 3.0]
+    assert got[2].reason is None and got[2].state == "CA" and got[2]["values"][1] != got[2]["values"][1]
+    assert got[3].reason == "bad_width" and got[4].reason == "bad_value"
+    assert got[6].reason is None and got[6].key == "CA" and got[6].state is None
+    assert got[7].reason == "bad_width"
+
+
+def test_pair_lines_with_trailing_tab_read_back(spark, tmp_path):
+    pairs = spark.createDataFrame([("1", "2", 0.25), ("1", "3", None)], "left_item string, right_item string, corr double")
+    path = str(tmp_path / "pairs")
+    write_pair_lines(pairs, path, ["left_item", "right_item"])
+    assert all(line.endswith("\t") for line in spark.read.text(path).toPandas()["value"])
+    assert sorted(map(tuple, read_correlation_pairs(spark, path).collect()), key=str) == sorted(map(tuple, pairs.collect()), key=str)
+
+
+def test_population_long_keeps_nulls(spark):
+    wide = spark.createDataFrame([("CA", 10, None), ("NY", 5, 6)], "state string, pop_2000 long, pop_2015 long")
+    got = sorted(map(tuple, population_long(wide).collect()), key=str)
+    assert got == sorted([("CA", 2000, 10), ("CA", 2015, None), ("NY", 2000, 5), ("NY", 2015, 6)], key=str)
+
+
+def test_latest_version_ignores_order_and_splits(spark, small_dir):
+    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
+    one = latest_versions(facts.coalesce(1))
+    many = latest_versions(facts.repartition(17).orderBy(F.rand(3)))
+    assert_same_rows(one.collect(), many.collect())
+
+
+def split_into_files(spark, small_dir, folder, parts):
+    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
+    pieces = facts.randomSplit([1.0] * parts, seed=42)
+    for i, piece in enumerate(pieces):
+        piece.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    return facts
+
+
+def test_streamed_current_facts_survive_restarts(spark, small_dir, tmp_path):
+    staging, arrivals = tmp_path / "staging", tmp_path / "arrivals"
+    arrivals.mkdir()
+    facts = split_into_files(spark, small_dir, str(staging), 4)
+    table, checkpoint = str(tmp_path / "current"), str(tmp_path / "ck")
+    # Files arrive in two waves; the job stops after each and restarts from its checkpoint.
+    for wave in ([0, 1], [2, 3]):
+        for i in wave:
+            for f in os.listdir(staging / f"part{i}"):
+                if f.endswith(".parquet"):
+                    os.link(staging / f"part{i}" / f, arrivals / f"p{i}-{f}")
+        upsert_current_facts(spark, str(arrivals), table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(read_table(spark, table).collect(), latest_versions(facts).collect())
+
+
+def test_replayed_batch_is_not_applied_twice(spark, small_dir, tmp_path):
+    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
+    first, second = facts.randomSplit([1.0, 1.0], seed=1)
+    table = str(tmp_path / "t")
+    merge_latest_batch(spark, table, first, 0)
+    merge_latest_batch(spark, table, second, 1)
+    merge_latest_batch(spark, table, second, 1)
+    assert snapshots.committed_versions(spark, table) == [0, 1]
+    assert_same_rows(read_table(spark, table).collect(), latest_versions(facts).collect())
+
+
+def test_streamed_totals_and_series_match_batch(spark, small_dir, tmp_path):
+    split_into_files(spark, small_dir, str(tmp_path / "arrivals"), 3)
+    source = str(tmp_path / "arrivals" / "part*")
+    totals, series = str(tmp_path / "totals"), str(tmp_path / "series")
+    running_yearly_totals(spark, source, totals, str(tmp_path / "ck1"), max_files_per_trigger=1).awaitTermination()
+    t = Tables(spark, data_dir("sf0.001"))
+    running_opioid_series(spark, source, t.opioid_catalog(), series, str(tmp_path / "ck2"), max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(read_table(spark, totals).collect(), yearly_totals(spark, small_dir).collect())
+    assert_same_rows(read_table(spark, series).collect(), class_series(t, "opioid", "national").collect())
