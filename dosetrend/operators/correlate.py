@@ -1,24 +1,33 @@
 """All-pairs Pearson correlation of series, thresholds, labels and grids.
 
-Correlating every left series with every right series is quadratic by
-definition: the answer has one row per pair. The operator keeps that cost as
-low as it can be:
-
-- each series is centred and scaled once (``functions.series.standardized``),
-  so a pair costs one unrolled dot product inside generated code;
-- the smaller side is checkpointed and counted, and broadcast only when its
-  series count is under ``MAX_BROADCAST_SERIES``; the larger side is spread
-  over the cluster's cores and streamed past it, so every executor pairs its
-  own slice of rows with the broadcast copy and nothing is shuffled after;
-- a threshold (``below``) is applied in the same generated stage, so only
-  the surviving pairs are ever materialized.
-
-Above the broadcast bound the pairs come from a plain cartesian product of
-the two checkpointed sides.
+Each series is centred and scaled once (``standardize``), so the Pearson
+correlation of a pair is one unrolled dot product inside generated code.
+Two pairing strategies follow from what the caller asks for:
+
+- **Every pair** (no threshold). The answer has one row per pair, so its
+  size is the product of the sides. The smaller side is checkpointed and
+  counted; under ``MAX_BROADCAST_SERIES`` it is broadcast and each slice of
+  the larger side is paired with it where it lies, with no shuffle. Above
+  the bound both sides are cut into tiles by a hash of their keys and every
+  tile of one side meets every tile of the other in its own task (an
+  equi-join on the tile pair), so no task holds more than two tiles.
+- **Pairs under a threshold** (``below=t``, ``t < 0``). For standardized
+  series ``a . b < t`` is the same as ``|a + b| < sqrt(2 (1 + t))``. For any
+  unit direction ``u`` that bounds ``|a.u + b.u|`` by the same radius, so
+  after projecting every series on a few orthonormal trend directions and
+  cutting each axis into cells as wide as the radius, a qualifying pair
+  lies in cells at most one apart on every axis. The smaller side is copied
+  to its 3**k neighbour cells (mirrored), the larger side keeps its own
+  cell, and an equi-join on the cell finds every candidate; the exact dot
+  product then decides. Cells that hold too many rows of the larger side
+  are split by a salt and the matching copies repeated per salt, so no task
+  receives a hot cell whole. The answer is exact, and candidates are bounded
+  by geometry rather than by the product of the sides.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +41,14 @@ from dosetrend.operators.series import series_length
 # key, so 250,000 of them stay around 60 MB per executor.
 MAX_BROADCAST_SERIES = 250_000
 
+# Trend directions used by the threshold grid; the smaller side is copied
+# 3**GRID_AXES times.
+GRID_AXES = 3
+
+# Rows of the larger side that one grid cell may send to one task before the
+# cell is split by a salt.
+ROWS_PER_CELL_TASK = 50_000
+
 
 def standardize(series: DataFrame, keys: Sequence[str], prefix: str, years: tuple[int, int], values: str) -> DataFrame:
     """``prefix + key`` columns and the standardized series ``prefix + 'z'``.
@@ -55,6 +72,116 @@ def standardize(series: DataFrame, keys: Sequence[str], prefix: str, years: tupl
     return step3.select(*key_cols, F.when(F.col("_ok"), z).alias(prefix + "z"))
 
 
+def trend_directions(n: int, k: int) -> list[list[float]]:
+    """``k`` orthonormal directions over ``n`` positions, all orthogonal to a constant.
+
+    The discrete polynomial trends of degree 1..k (linear, quadratic, ...),
+    found by Gram-Schmidt on powers of the centred position. Standardized
+    series are centred, so they live in the same subspace; smooth yearly
+    series spread widely along these directions, which makes the grid cells
+    selective.
+    """
+    x = [i - (n - 1) / 2.0 for i in range(n)]
+    basis = [[1.0 / math.sqrt(n)] * n]
+    for degree in range(1, min(k, n - 1) + 1):
+        v = [xi**degree for xi in x]
+        for b in basis:
+            c = sum(vi * bi for vi, bi in zip(v, b))
+            v = [vi - c * bi for vi, bi in zip(v, b)]
+        norm = math.sqrt(sum(vi * vi for vi in v))
+        basis.append([vi / norm for vi in v])
+    return basis[1:]
+
+
+def _pairs_out(pairs: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], n: int) -> DataFrame:
+    corr = F.when(
+        F.col("left_z").isNotNull() & F.col("right_z").isNotNull(),
+        clamp(dot("left_z", "right_z", n), -1.0, 1.0),
+    ).alias("corr")
+    return pairs.select(*["left_" + k for k in left_keys], *["right_" + k for k in right_keys], corr)
+
+
+def _tile(df: DataFrame, key_cols: Sequence[str], tiles: int, name: str) -> DataFrame:
+    return df.withColumn(name, F.pmod(F.xxhash64(*key_cols), F.lit(tiles)).cast("int"))
+
+
+def _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, spark) -> DataFrame:
+    """Every (left, right) pair: broadcast the bounded side, else tile both."""
+    small, big = (zr, zl) if n_right <= n_left else (zl, zr)
+    n_small, n_big = min(n_left, n_right), max(n_left, n_right)
+    cores = spark.sparkContext.defaultParallelism
+    if n_small <= max_broadcast_series:
+        slices = max(1, min(n_big, cores))
+        return big.repartition(slices).join(F.broadcast(small), how="cross")
+    # Square-ish tile grid: tiles_big x tiles_small tasks, each pairing one
+    # tile of each side; a side is copied once per tile of the other side.
+    tasks = max(cores * 4, 1)
+    tiles_small = max(1, int(math.sqrt(tasks * n_small / n_big)))
+    tiles_big = max(1, tasks // tiles_small)
+    big_keys = [c for c in big.columns if not c.endswith("_z")]
+    small_keys = [c for c in small.columns if not c.endswith("_z")]
+    big_t = _tile(big, big_keys, tiles_big, "_tb").withColumn(
+        "_ts", F.explode(F.sequence(F.lit(0), F.lit(tiles_small - 1)))
+    )
+    small_t = _tile(small, small_keys, tiles_small, "_ts").withColumn(
+        "_tb", F.explode(F.sequence(F.lit(0), F.lit(tiles_big - 1)))
+    )
+    return big_t.join(small_t, on=["_tb", "_ts"]).drop("_tb", "_ts")
+
+
+def _project_cells(z: DataFrame, zcol: str, directions, width: float, sign: float) -> DataFrame:
+    """Grid cell of ``sign * z`` on each direction: ``floor(sign * z.u / width)``."""
+    n = len(directions[0])
+    cells = []
+    for j, u in enumerate(directions):
+        proj = add_all([e * F.lit(sign * uj) for e, uj in zip(elements(zcol, n), u)])
+        cells.append(F.floor(proj / F.lit(width)).cast("int").alias(f"_g{j}"))
+    return z.filter(F.col(zcol).isNotNull()).select("*", *cells)
+
+
+def _neighbour_cells(df: DataFrame, axes: int) -> DataFrame:
+    """Each row copied to the 3**axes cells at most one step away on every axis."""
+    for j in range(axes):
+        g = F.col(f"_g{j}")
+        df = df.withColumn(f"_g{j}", F.explode(F.array(g - 1, g, g + 1)))
+    return df
+
+
+def _pairs_below(zl, zr, n_left, n_right, below, n, max_broadcast_series, axes, rows_per_cell_task, spark) -> DataFrame:
+    """Candidate pairs whose correlation may be under ``below`` (exact superset)."""
+    radius = math.sqrt(max(0.0, 2.0 * (1.0 + below)))
+    # A hair wider than the radius, so rounding in the projections never
+    # moves a qualifying pair two cells apart.
+    width = radius * (1.0 + 1e-9) + 1e-12
+    directions = trend_directions(n, axes)
+    axes = len(directions)
+    cell_cols = [f"_g{j}" for j in range(axes)]
+    left_is_small = n_left <= n_right
+    small, big = (zl, zr) if left_is_small else (zr, zl)
+    small_z, big_z = ("left_z", "right_z") if left_is_small else ("right_z", "left_z")
+    # The big side keeps its own cell; the small side is mirrored (a.u vs -b.u)
+    # and copied to every neighbour cell.
+    big_c = _project_cells(big, big_z, directions, width, 1.0)
+    small_c = _neighbour_cells(_project_cells(small, small_z, directions, width, -1.0), axes)
+    if min(n_left, n_right) <= max_broadcast_series:
+        return big_c.join(F.broadcast(small_c), on=cell_cols).drop(*cell_cols)
+    # Salt the cells that hold many rows of the big side. The number of
+    # cells is bounded by the grid (at most (2 / width + 2) ** axes), not
+    # by the data, so their counts are a small result.
+    counts = big_c.groupBy(*cell_cols).count()
+    salts = counts.select(
+        *cell_cols, F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_cell_task))).cast("int").alias("_salts")
+    )
+    key_cols = [c for c in big.columns if not c.endswith("_z")]
+    big_s = big_c.join(F.broadcast(salts), on=cell_cols).withColumn(
+        "_salt", F.pmod(F.xxhash64(*key_cols), F.col("_salts")).cast("int")
+    )
+    small_s = small_c.join(F.broadcast(salts), on=cell_cols).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    return big_s.drop("_salts").join(small_s.drop("_salts"), on=[*cell_cols, "_salt"]).drop(*cell_cols, "_salt")
+
+
 def pair_correlations(
     left: DataFrame,
     right: DataFrame | None,
@@ -64,6 +191,8 @@ def pair_correlations(
     values: str = "values",
     below: float | None = None,
     max_broadcast_series: int = MAX_BROADCAST_SERIES,
+    grid_axes: int = GRID_AXES,
+    rows_per_cell_task: int = ROWS_PER_CELL_TASK,
 ) -> DataFrame:
     """Pearson ``corr`` for every (left row, right row) pair.
 
@@ -71,7 +200,8 @@ def pair_correlations(
     Output columns are ``left_<key>...``, ``right_<key>...``, ``corr``;
     ``corr`` is NULL when either series holds a NULL or non-finite value or
     is constant, and is clamped to [-1, 1]. With ``below`` only pairs whose
-    ``corr`` is strictly under it are returned (NULL never qualifies).
+    ``corr`` is strictly under it are returned (NULL never qualifies); a
+    negative ``below`` is answered by the exact grid join described above.
     Series of another length than ``years`` would never pair (their
     standardized form is NULL).
     """
@@ -84,20 +214,14 @@ def pair_correlations(
         zr = standardize(right if right is not None else left, right_keys, "right_", years, values).checkpoint(eager=True)
 
     n_left, n_right = zl.count(), zr.count()
-    small, big = (zr, zl) if n_right <= n_left else (zl, zr)
-    n_small, n_big = min(n_left, n_right), max(n_left, n_right)
     spark = left.sparkSession
-    if n_small <= max_broadcast_series:
-        slices = max(1, min(n_big, spark.sparkContext.defaultParallelism))
-        pairs = big.repartition(slices).join(F.broadcast(small), how="cross")
+    if below is not None and below < 0:
+        pairs = _pairs_below(
+            zl, zr, n_left, n_right, below, n, max_broadcast_series, grid_axes, rows_per_cell_task, spark
+        )
     else:
-        pairs = big.join(small, how="cross")
-
-    corr = F.when(
-        F.col("left_z").isNotNull() & F.col("right_z").isNotNull(),
-        clamp(dot("left_z", "right_z", n), -1.0, 1.0),
-    ).alias("corr")
-    out = pairs.select(*["left_" + k for k in left_keys], *["right_" + k for k in right_keys], corr)
+        pairs = _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, spark)
+    out = _pairs_out(pairs, left_keys, right_keys, n)
     if below is not None:
         out = out.filter(F.col("corr") < F.lit(below))
     return out

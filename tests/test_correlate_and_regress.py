@@ -80,6 +80,67 @@ def test_threshold_keeps_only_pairs_strictly_below(spark):
     assert all(r.corr < -0.89 for r in below)
 
 
+def opposed_series(rng, n_rows, prefix):
+    """Invented trend-shaped series with noise, half of them mirrored, some near-copies."""
+    rows = []
+    for i in range(n_rows):
+        slope, bend = rng.uniform(-5, 5), rng.uniform(-0.3, 0.3)
+        sign = -1.0 if i % 2 else 1.0
+        noise = 0.5 if i % 5 == 0 else rng.uniform(0, 40)
+        values = [500 + sign * (slope * t + bend * t * t) + rng.gauss(0, noise) for t in range(N)]
+        rows.append((f"{prefix}{i}", values))
+    # A hot cell: many near-identical rising lines.
+    rows += [(f"{prefix}hot{i}", [100.0 + 3.0 * t + rng.gauss(0, 0.01) for t in range(N)]) for i in range(30)]
+    rows += [(f"{prefix}flat", [7.0] * N), (f"{prefix}nan", [float("nan")] * N)]
+    return rows
+
+
+@pytest.mark.parametrize("below", [-0.89, -0.5, -0.995])
+@pytest.mark.parametrize("max_broadcast,rows_per_cell", [(250_000, 50_000), (0, 1), (0, 7)])
+def test_threshold_grid_matches_brute_force(spark, below, max_broadcast, rows_per_cell):
+    rng = random.Random(11)
+    left, right = opposed_series(rng, 60, "L"), opposed_series(rng, 25, "R")
+    want = set()
+    for lk, lv in left:
+        for rk, rv in right:
+            r = brute_corr(lv, rv)
+            if r is not None and r < below:
+                want.add((lk, rk))
+    got = pair_correlations(
+        frame(spark, left), frame(spark, right), ["item"], ["item"], YEARS, below=below,
+        max_broadcast_series=max_broadcast, rows_per_cell_task=rows_per_cell,
+    ).collect()
+    pairs = [(r.left_item, r.right_item) for r in got]
+    assert len(pairs) == len(set(pairs))
+    assert set(pairs) == want
+    assert len(want) >= 5
+
+
+@pytest.mark.parametrize("max_broadcast", [250_000, 0])
+def test_threshold_grid_self_pairs(spark, max_broadcast):
+    rows = opposed_series(random.Random(3), 50, "S")
+    want = set()
+    for a, av in rows:
+        for b, bv in rows:
+            r = brute_corr(av, bv)
+            if r is not None and r < -0.89:
+                want.add((a, b))
+    got = pair_correlations(
+        frame(spark, rows), None, ["item"], years=YEARS, below=-0.89, max_broadcast_series=max_broadcast, rows_per_cell_task=3
+    ).collect()
+    assert {(r.left_item, r.right_item) for r in got} == want and len(got) == len(want)
+
+
+def test_tiled_all_pairs_match_broadcast(spark):
+    rows = opposed_series(random.Random(4), 30, "T")
+    other = opposed_series(random.Random(6), 11, "U")
+    tiled = pair_correlations(frame(spark, rows), frame(spark, other), ["item"], ["item"], YEARS, max_broadcast_series=0)
+    plain = pair_correlations(frame(spark, rows), frame(spark, other), ["item"], ["item"], YEARS)
+    a = sorted(map(tuple, tiled.collect()), key=lambda r: (r[0], r[1]))
+    b = sorted(map(tuple, plain.collect()), key=lambda r: (r[0], r[1]))
+    assert len(a) == len(rows) * len(other) and a == b
+
+
 def test_labels_and_matrix(spark):
     pairs = spark.createDataFrame(
         [("1", "CA", "2", "NY", 0.5), ("1", "CA", "3", "TX", -0.25)],
