@@ -39,8 +39,10 @@ def parse_finite_double(text: Column | str) -> Column:
     Infinity and numbers that overflow to infinity are rejected.
     """
     t = _col(text)
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(is_finite(value), value)
+    # The pattern is matched once; the cheap cast is what the finiteness
+    # tests repeat, so a filter that inlines this stays one regex per row.
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & is_finite(value), value)
 
 
 def normalized_flag(text: Column | str) -> Column:
