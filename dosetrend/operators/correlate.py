@@ -164,7 +164,10 @@ def _pairs_below(zl, zr, n_left, n_right, below, n, max_broadcast_series, axes,
     big_c = _project_cells(big, big_z, directions, width, 1.0)
     small_c = _neighbour_cells(_project_cells(small, small_z, directions, width, -1.0), axes)
     if min(n_left, n_right) <= max_broadcast_series:
-        return big_c.join(F.broadcast(small_c), on=cell_cols).drop(*cell_cols)
+        # Spread the larger side over the cores first: a checkpointed table of
+        # series may sit in a few partitions, and the pair work is per row.
+        slices = max(1, min(max(n_left, n_right), spark.sparkContext.defaultParallelism))
+        return big_c.repartition(slices).join(F.broadcast(small_c), on=cell_cols).drop(*cell_cols)
     # Salt the cells that hold many rows of the big side. The number of
     # cells is bounded by the grid (at most (2 / width + 2) ** axes), not
     # by the data, so their counts are a small result.
