@@ -26,6 +26,7 @@ from dosetrend.operators.versions import latest_versions
 from dosetrend.plans.tables import Tables
 from dosetrend.plans.trend_jobs import class_series
 from dosetrend.sources.schemas import FACT_COLUMNS
+from dosetrend.sources.readers import number_lines
 from dosetrend.sources.writers import write_series_text, write_tab_separated
 
 YEARS = DEFAULT_YEARS
@@ -232,26 +233,21 @@ def export_series_text(spark: SparkSession, root: str) -> DataFrame:
 
     ``line_no`` is the line's position in the export: part files hold
     consecutive key ranges, so a line's number is its position in its file
-    plus the line count of all earlier files (a per-file window, then a
-    running sum over the small per-file count table).
+    plus the line count of all earlier files (numbered per split, then a
+    running sum over the small per-file count table, one row per part file).
     """
     t = Tables(spark, root)
     path = t.output("trend_opioid_national_text")
     write_series_text(class_series(t, "opioid", "national"), path, ["item"])
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
-    in_file = lines.withColumn("_n", F.row_number().over(Window.partitionBy("_file").orderBy("_pos")))
-    counts = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_c"))
+    in_file = number_lines(spark, path, file_col="_metadata.file_name")
+    counts = in_file.groupBy("file").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
-        "_file",
-        (F.sum("_c").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        "file",
+        (F.sum("_c").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
-    numbered = in_file.join(F.broadcast(offsets), "_file")
+    numbered = in_file.join(offsets, "file")
     return numbered.select(
-        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")).cast("int").alias("line_no"),
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("line_no")).cast("int").alias("line_no"),
         F.substring_index("line", ",", 1).alias("item"),
         "line",
     )

@@ -105,30 +105,46 @@ def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SERIES_LINES_SCHEMA).parquet(path)
 
 
-def read_series_text(spark: SparkSession, path: str) -> DataFrame:
-    """Series text files under ``path`` as (path, line_no, line) rows.
-
-    Line numbers restart at 1 in every file. Text splits of one file are read
-    in file order, so the generated row id increases along each file; the
-    numbering window is per file, and series part files are bounded in size.
+def number_lines(spark: SparkSession, path: str, file_col: str = "_metadata.file_path") -> DataFrame:
+    """Text lines under ``path`` as ``(file, line_no, line)``; numbers restart at 1 per file.
+
+    Numbering needs no window over a whole file, so one huge file is still
+    read by many tasks. A file is read in splits, each by one task in file
+    order, and ``monotonically_increasing_id`` grows by one per row within a
+    task, so a row's place in its split is its id minus the smallest id of
+    that split. Adding the line count of the file's earlier splits (a
+    running sum over the small table of split counts, ordered by split
+    start) gives its place in the file.
     """
     lines = (
         spark.read.option("recursiveFileLookup", True)
         .text(path)
         .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.monotonically_increasing_id().alias("_pos"),
+            F.col(file_col).alias("file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("line"),
         )
     )
-    order = Window.partitionBy("path").orderBy("_pos")
-    return lines.select(
-        "path",
-        F.row_number().over(order).cast("long").alias("line_no"),
+    splits = lines.groupBy("file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = lines.join(offsets, on=["file", "_start"])
+    return numbered.select(
+        "file",
+        (F.col("_before") + (F.col("_id") - F.col("_first")) + 1).cast("long").alias("line_no"),
         "line",
     )
 
 
+def read_series_text(spark: SparkSession, path: str) -> DataFrame:
+    """Series text files under ``path`` as (path, line_no, line) rows.
+
+    Line numbers restart at 1 in every file (see ``number_lines``).
+    """
+    return number_lines(spark, path).withColumnRenamed("file", "path")
+
+
 def read_correlation_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Pair files ``left,right,r`` with a declared schema.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dosetrend.operators import snapshots
@@ -13,6 +15,7 @@ from dosetrend.plans.fact_jobs import yearly_totals
 from dosetrend.plans.trend_jobs import class_series
 from dosetrend.plans.tables import Tables
 from dosetrend.sources.readers import (
+    number_lines,
     read_correlation_pairs,
     read_ndc_directory_csv,
     read_series_text,
@@ -70,6 +73,26 @@ def test_series_text_round_trip(spark, tmp_path):
     assert sorted((r.key, tuple(r["values"])) for r in parsed) == sorted((r.item, tuple(r["values"])) for r in series.collect())
 
 
+def test_line_numbers_span_many_splits_of_one_file(spark, tmp_path):
+    big = tmp_path / "lines" / "big.txt"
+    big.parent.mkdir()
+    # Invented lines of uneven length, some empty, so splits cut lines anywhere.
+    texts = [("x" * (i % 97)) + f",{i}" if i % 13 else "" for i in range(20_000)]
+    big.write_text("\n".join(texts) + "\n", encoding="utf-8")
+    (tmp_path / "lines" / "small.txt").write_text("a\nb\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        df = number_lines(spark, str(tmp_path / "lines"), file_col="_metadata.file_name")
+        assert df.rdd.getNumPartitions() > 10
+        got = {(r.file, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("big.txt", i + 1): t for i, t in enumerate(texts)}
+    want.update({("small.txt", 1): "a", ("small.txt", 2): "b"})
+    assert got == want
+
+
 def test_archive_lines_layouts_and_bad_lines(spark):
     lines = spark.createDataFrame(
         [
@@ -156,3 +179,23 @@ def test_streamed_totals_and_series_match_batch(spark, small_dir, tmp_path):
     running_opioid_series(spark, source, t.opioid_catalog(), series, str(tmp_path / "ck2"), max_files_per_trigger=1).awaitTermination()
     assert_same_rows(read_table(spark, totals).collect(), yearly_totals(spark, small_dir).collect())
     assert_same_rows(read_table(spark, series).collect(), class_series(t, "opioid", "national").collect())
+
+
+def test_series_export_round_trip(spark, small_dir):
+    from dosetrend.plans.fact_jobs import export_series_text
+    from dosetrend.plans.trend_jobs import build_trends_opioid_national
+
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        exported = sorted(export_series_text(spark, small_dir).collect(), key=lambda r: r.line_no)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    series = sorted(build_trends_opioid_national(spark, small_dir).collect(), key=lambda r: r.item)
+    assert [r.line_no for r in exported] == list(range(1, len(series) + 1))
+    assert [r.item for r in exported] == [s.item for s in series]
+    for r, s in zip(exported, series):
+        fields = r.line.split(",")
+        assert fields[0] == s.item
+        # Both sides sum the same facts in separate jobs; the order of the
+        # floating-point additions may differ.
+        assert [float(x) for x in fields[1:]] == pytest.approx(list(s["values"]), rel=1e-12)
