@@ -2,16 +2,20 @@
 
 Plain parquet cannot update rows in place, and a Spark job may not overwrite
 the folder it reads. An upsert table is therefore a folder of snapshots,
-``<root>/v=<version>``, each a complete table; a snapshot counts once Spark's
-commit wrote its ``_SUCCESS`` marker, and readers take the highest committed
-one. Writing version ``v`` from the newest committed version below ``v`` is
-deterministic, so a retried batch rewrites the same snapshot and nothing is
-applied twice. A table format with MERGE (Delta Lake, Iceberg) can replace
-this module without changing any operator.
+``<root>/v=<version>-<attempt>``, each a complete table; a snapshot counts
+once Spark's commit wrote its ``_SUCCESS`` marker, and readers take the
+highest committed version. Writing version ``v`` from the newest committed
+version below ``v`` is deterministic, so a retried batch finds its version
+already committed and writes nothing, and nothing is applied twice. Every
+attempt writes a folder of its own, so no attempt ever replaces files
+another one made; a failed attempt leaves an uncommitted folder that readers
+ignore. A table format with MERGE (Delta Lake, Iceberg) can replace this
+module without changing any operator.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,32 +27,40 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose snapshot finished writing, ascending."""
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed version number to the path of one committed attempt."""
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)
     if not fs.exists(base):
-        return []
-    found = []
+        return {}
+    found: dict[int, str] = {}
     for status in fs.listStatus(base):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(name[2:]))
-    return sorted(found)
+                version = int(name[2:].split("-", 1)[0])
+                # Committed attempts of one version hold the same rows; keep one.
+                found.setdefault(version, status.getPath().toString())
+    return found
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose snapshot finished writing, ascending."""
+    return sorted(_committed(spark, root))
 
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
+def snapshot_path(root: str, version: int, attempt: str) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}-{attempt}"
 
 
 def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
     """The newest committed snapshot (below ``below`` when given), or None."""
-    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
+    committed = _committed(spark, root)
+    versions = sorted(v for v in committed if below is None or v < below)
     if not versions:
         return None
-    return spark.read.parquet(snapshot_path(root, versions[-1]))
+    return spark.read.parquet(committed[versions[-1]])
 
 
 def commit_version(
@@ -57,10 +69,17 @@ def commit_version(
     version: int,
     merge: Callable[[DataFrame | None], DataFrame],
 ) -> str:
-    """Write snapshot ``version`` as ``merge(previous committed snapshot)``."""
+    """Write snapshot ``version`` as ``merge(previous committed snapshot)``.
+
+    When ``version`` is already committed (a retried batch), its path is
+    returned and nothing is written.
+    """
+    done = _committed(spark, root).get(version)
+    if done is not None:
+        return done
     previous = read_latest(spark, root, below=version)
-    out = snapshot_path(root, version)
-    merge(previous).write.mode("overwrite").parquet(out)
+    out = snapshot_path(root, version, uuid.uuid4().hex[:12])
+    merge(previous).write.mode("errorifexists").parquet(out)
     return out
 
 

@@ -72,7 +72,7 @@ def current_utilization(spark: SparkSession, root: str) -> DataFrame:
     rerun produce the same rows again.
     """
     t = Tables(spark, root)
-    table = t.output("current_facts")
+    table = t.lasting_output("current_facts")
     updates = t.utilization()
 
     def merge(previous: DataFrame | None) -> DataFrame:

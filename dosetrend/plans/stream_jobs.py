@@ -44,25 +44,25 @@ def _result(spark: SparkSession, table: str, empty_schema: str) -> DataFrame:
 def stream_ingest_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Stream the fact files into the current fact table (one row per fact key, latest wins)."""
     t = Tables(spark, root)
-    table = t.output("stream_current_facts")
-    _drain(upsert_current_facts(spark, arriving_fact_files(root), table, t.output("stream_current_facts_checkpoint")))
+    table = t.lasting_output("stream_current_facts")
+    _drain(upsert_current_facts(spark, arriving_fact_files(root), table, t.lasting_output("stream_current_facts_checkpoint")))
     return _result(spark, table, FACT_SCHEMA.simpleString())
 
 
 def stream_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the fact files into running yearly totals of unsuppressed units."""
     t = Tables(spark, root)
-    table = t.output("stream_yearly_totals")
-    _drain(running_yearly_totals(spark, arriving_fact_files(root), table, t.output("stream_yearly_totals_checkpoint")))
+    table = t.lasting_output("stream_yearly_totals")
+    _drain(running_yearly_totals(spark, arriving_fact_files(root), table, t.lasting_output("stream_yearly_totals_checkpoint")))
     return _result(spark, table, "year int, units double")
 
 
 def stream_trends_opioid_national(spark: SparkSession, root: str) -> DataFrame:
     """Stream the fact files into the national opioid series, upserted by package."""
     t = Tables(spark, root)
-    table = t.output("stream_trend_opioid_national")
+    table = t.lasting_output("stream_trend_opioid_national")
     query = running_opioid_series(
-        spark, arriving_fact_files(root), t.opioid_catalog(), table, t.output("stream_trend_opioid_national_checkpoint")
+        spark, arriving_fact_files(root), t.opioid_catalog(), table, t.lasting_output("stream_trend_opioid_national_checkpoint")
     )
     _drain(query)
     return _result(spark, table, "item string, values array<double>")

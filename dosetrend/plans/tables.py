@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrend.session import table_path
@@ -19,12 +22,18 @@ class Tables:
     """The input tables under ``root`` (``<name>.parquet`` each) and output locations.
 
     Outputs go below the session's shared checkpoint folder, in a sub-folder
-    named after ``root``, so jobs over different inputs never collide.
+    named after ``root``, so jobs over different inputs never collide. A
+    batch job's outputs are scoped to its run (``<name>/run-<id>``), so a
+    run only ever writes new folders and never replaces files an earlier run
+    made; tables that live across runs (streaming targets, checkpoints and
+    upsert tables) use ``lasting_output``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.run_id = f"{time.time_ns():x}-{uuid.uuid4().hex[:8]}"
+        self._written: set[str] = set()
 
     def utilization(self) -> DataFrame:
         return read_utilization(self.spark, table_file(self.root, "utilization"))
@@ -46,14 +55,22 @@ class Tables:
         return self.opioid_catalog() if drug_type == "opioid" else self.ndc_directory()
 
     def output(self, name: str) -> str:
-        """Folder of output table ``name`` for this input."""
+        """Folder of this run's output table ``name``."""
+        return f"{table_path(self.spark, self.root, name)}/run-{self.run_id}"
+
+    def lasting_output(self, name: str) -> str:
+        """Folder of table ``name`` kept across runs (streams, checkpoints, upserts)."""
         return table_path(self.spark, self.root, name)
 
     def persist(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace output table ``name`` with ``df`` and return it read back."""
+        """Write this run's output table ``name`` from ``df`` and return it read back.
+
+        Writing the same name twice in one run replaces the run's own copy.
+        """
         path = self.output(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite" if path in self._written else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(path)
         return self.spark.read.parquet(path)

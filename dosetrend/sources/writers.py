@@ -1,7 +1,10 @@
 """Writers: parquet tables and the headerless text layouts older tools read.
 
-Every writer replaces its target folder, so rerunning a job never appends a
-second copy of its output.
+Every writer creates its target folder and, by default, fails when it
+already exists: a rerun never appends a second copy and never replaces
+files it did not make. Jobs write each run to a folder of their own (see
+``plans.tables``); pass ``mode="overwrite"`` only for a folder the caller
+made itself.
 """
 
 from __future__ import annotations
@@ -12,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace the parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as the parquet table at ``path``."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -31,8 +34,10 @@ def series_line(keys: Sequence[str], values: str = "values", sep: str = ",") ->
     return F.concat_ws(sep, *[F.col(k) for k in keys], value_text)
 
 
-def write_lines(df: DataFrame, line: Column, path: str, order_by: Sequence[str] | None = None) -> None:
-    """Replace ``path`` with headerless text lines, in key order when asked.
+def write_lines(
+    df: DataFrame, line: Column, path: str, order_by: Sequence[str] | None = None, mode: str = "errorifexists"
+) -> None:
+    """Write headerless text lines to ``path``, in key order when asked.
 
     A global ``orderBy`` range-partitions the rows, so part file i holds the
     i-th key range and the files read in name order give the lines in order.
@@ -40,7 +45,7 @@ def write_lines(df: DataFrame, line: Column, path: str, order_by: Sequence[str]
     out = df
     if order_by:
         out = out.orderBy(*order_by)
-    out.select(line.alias("value")).write.mode("overwrite").text(path)
+    out.select(line.alias("value")).write.mode(mode).text(path)
 
 
 def write_series_text(series: DataFrame, path: str, keys: Sequence[str], values: str = "values") -> None:
