@@ -18,10 +18,11 @@ Two pairing strategies follow from what the caller asks for:
   cutting each axis into cells as wide as the radius, a qualifying pair
   lies in cells at most one apart on every axis. The smaller side is copied
   to its 3**k neighbour cells (mirrored), the larger side keeps its own
-  cell, and an equi-join on the cell finds every candidate; the exact dot
-  product then decides. Cells that hold too many rows of the larger side
-  are split by a salt and the matching copies repeated per salt, so no task
-  receives a hot cell whole. The answer is exact, and candidates are bounded
+  cell, and an equi-join on the cell finds every candidate; a three-term
+  test on the projections (Bessel's inequality) drops most candidates and
+  the exact dot product decides the rest. Cells that hold too many rows of
+  the larger side are split by a salt and the matching copies repeated per
+  salt, so no task receives a hot cell whole. The answer is exact, and candidates are bounded
   by geometry rather than by the product of the sides.
 """
 
@@ -30,7 +31,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetrend.constants import DEFAULT_YEARS, OPPOSED_BELOW
@@ -129,14 +130,26 @@ def _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, spark) -> DataFram
     return big_t.join(small_t, on=["_tb", "_ts"]).drop("_tb", "_ts")
 
 
-def _project_cells(z: DataFrame, zcol: str, directions, width: float, sign: float) -> DataFrame:
-    """Grid cell of ``sign * z`` on each direction: ``floor(sign * z.u / width)``."""
+def _project_cells(z: DataFrame, zcol: str, directions, width: float, sign: float, tag: str) -> DataFrame:
+    """Projections ``_<tag>j = sign * z.u_j`` and grid cells ``_gj = floor(_<tag>j / width)``."""
     n = len(directions[0])
-    cells = []
-    for j, u in enumerate(directions):
-        proj = add_all([e * F.lit(sign * uj) for e, uj in zip(elements(zcol, n), u)])
-        cells.append(F.floor(proj / F.lit(width)).cast("int").alias(f"_g{j}"))
-    return z.filter(F.col(zcol).isNotNull()).select("*", *cells)
+    projected = z.filter(F.col(zcol).isNotNull()).select(
+        "*", *[add_all([e * F.lit(sign * uj) for e, uj in zip(elements(zcol, n), u)]).alias(f"_{tag}{j}")
+               for j, u in enumerate(directions)]
+    )
+    cells = [F.floor(F.col(f"_{tag}{j}") / F.lit(width)).cast("int").alias(f"_g{j}") for j in range(len(directions))]
+    return projected.select("*", *cells)
+
+
+def _near_enough(axes: int, width: float) -> Column:
+    """Necessary condition for a pair: the projected distance is under the radius.
+
+    For orthonormal directions ``sum_j ((a + b).u_j)**2 <= |a + b|**2``
+    (Bessel), so a pair with ``|a + b| < radius`` always passes; most other
+    candidates fail this three-term test before the full dot product.
+    """
+    terms = [(F.col(f"_pb{j}") - F.col(f"_ps{j}")) * (F.col(f"_pb{j}") - F.col(f"_ps{j}")) for j in range(axes)]
+    return add_all(terms) < F.lit(width * width)
 
 
 def _neighbour_cells(df: DataFrame, axes: int) -> DataFrame:
@@ -161,13 +174,15 @@ def _pairs_below(zl, zr, n_left, n_right, below, n, max_broadcast_series, axes,
     small_z, big_z = ("left_z", "right_z") if left_is_small else ("right_z", "left_z")
     # The big side keeps its own cell; the small side is mirrored (a.u vs -b.u)
     # and copied to every neighbour cell.
-    big_c = _project_cells(big, big_z, directions, width, 1.0)
-    small_c = _neighbour_cells(_project_cells(small, small_z, directions, width, -1.0), axes)
+    big_c = _project_cells(big, big_z, directions, width, 1.0, "pb")
+    small_c = _neighbour_cells(_project_cells(small, small_z, directions, width, -1.0, "ps"), axes)
+    projections = [f"_pb{j}" for j in range(axes)] + [f"_ps{j}" for j in range(axes)]
     if min(n_left, n_right) <= max_broadcast_series:
         # Spread the larger side over the cores first: a checkpointed table of
         # series may sit in a few partitions, and the pair work is per row.
         slices = max(1, min(max(n_left, n_right), spark.sparkContext.defaultParallelism))
-        return big_c.repartition(slices).join(F.broadcast(small_c), on=cell_cols).drop(*cell_cols)
+        joined = big_c.repartition(slices).join(F.broadcast(small_c), on=cell_cols)
+        return joined.filter(_near_enough(axes, width)).drop(*cell_cols, *projections)
     # Salt the cells that hold many rows of the big side. The number of
     # cells is bounded by the grid (at most (2 / width + 2) ** axes), not
     # by the data, so their counts are a small result.
@@ -182,7 +197,8 @@ def _pairs_below(zl, zr, n_left, n_right, below, n, max_broadcast_series, axes,
     small_s = small_c.join(F.broadcast(salts), on=cell_cols).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
-    return big_s.drop("_salts").join(small_s.drop("_salts"), on=[*cell_cols, "_salt"]).drop(*cell_cols, "_salt")
+    joined = big_s.drop("_salts").join(small_s.drop("_salts"), on=[*cell_cols, "_salt"])
+    return joined.filter(_near_enough(axes, width)).drop(*cell_cols, "_salt", *projections)
 
 
 def pair_correlations(
