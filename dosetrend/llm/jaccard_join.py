@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetrend.llm.components import connected_components
-from dosetrend.llm.storage import written
+from dosetrend.llm.storage import small_side, written
 from dosetrend.llm.text_hashing import BYTE_CODES, flat_bytes, lower_ascii, mix, shingles, slices, span_hashes, words
 
 LEAF = 16
 NODE_ROWS = 1_024
-#: Candidate ids up to this many are broadcast (16 bytes each); more are joined by shuffling.
-BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -271,7 +269,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     clusters = connected_components(maybe).withColumnRenamed("component", "cluster")
     clusters = written(clusters.join(profiles.select("id", "n_shingles"), "id"), "clusters")
     wanted = clusters.select(F.col("id").alias(key))
-    near = docs.join(F.broadcast(wanted) if clusters.count() <= BROADCAST_IDS else wanted, key, "left_semi")
+    near = docs.join(small_side(wanted), key, "left_semi")
     links = connected_components(_cluster_links(_sets(near, key, text, size), clusters, percent))
     classes = firsts.join(links.withColumnRenamed("id", "first"), "first", "left")
     classes = classes.select(*digests, F.coalesce("component", "first").alias("component_id"))

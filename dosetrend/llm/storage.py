@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -24,3 +25,12 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+#: Rows of ids up to this many are broadcast (about 16 bytes each); longer lists are joined by shuffling.
+BROADCAST_IDS = 2_000_000
+
+
+def small_side(ids: DataFrame) -> DataFrame:
+    """The ids with a broadcast hint if their count allows it."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
