@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dosetrend.llm import bpe, decontamination, jaccard_join, language, secrets
 from dosetrend.llm.jobs import tokenizer_file
-from dosetrend.llm.storage import written
+from dosetrend.llm.storage import small_side, written
 
 #: A document stays if its language has at least this mean probability.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -32,14 +32,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the document with the smallest id of every group of near copies (five-word shingles, similarity 0.8)."""
     linked = jaccard_join.link_documents(docs, size=5, percent=80)
     copies = linked.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = written(copies, "copies")
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     leaks = decontamination.contaminated_documents(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_side(written(leaks, "leaks")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
