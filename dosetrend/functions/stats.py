@@ -51,9 +51,23 @@ def t_within(t: float, df: int) -> float:
     return math.sin(theta) * poly
 
 
+def _tail_terms(df: int) -> tuple[float, list[float]]:
+    """Factor and power-series terms of both tails in x = df / (df + t^2), for x up to 1/4."""
+    a = df / 2.0
+    terms = [1.0]
+    for n in range(40):
+        terms.append(terms[-1] * (a + 0.5 + n) / (a + 1.0 + n))
+    beta = math.exp(math.lgamma(a) + math.lgamma(0.5) - math.lgamma(a + 0.5))
+    return 1.0 / (a * beta), terms
+
+
 def t_two_sided_p(t: float, df: int) -> float:
-    """Two-sided p-value of ``t`` with ``df`` degrees of freedom."""
-    return 1.0 - t_within(t, df)
+    """Two-sided p-value of ``t`` with ``df`` degrees of freedom; far tails are summed directly and keep their digits."""
+    if t * t < 3.0 * df:
+        return 1.0 - t_within(t, df)
+    factor, terms = _tail_terms(df)
+    x = df / (df + t * t)
+    return factor * x ** (df / 2.0) * math.sqrt(1.0 - x) * sum(c * x**n for n, c in enumerate(terms))
 
 
 def t_quantile(prob: float, df: int) -> float:
@@ -90,4 +104,10 @@ def t_two_sided_p_col(t: Column, df: int) -> Column:
             within = F.lit(2.0 / math.pi) * (theta + F.sin(theta) * cos_t * poly)
         else:
             within = F.sin(theta) * poly
-    return F.lit(1.0) - within
+    factor, terms = _tail_terms(df)
+    x = F.lit(float(df)) / (F.lit(float(df)) + t * t)
+    total = F.lit(0.0)
+    for c in reversed(terms):
+        total = total * x + F.lit(c)
+    tail = F.lit(factor) * F.pow(x, F.lit(df / 2.0)) * F.sqrt(F.lit(1.0) - x) * total
+    return F.when(t * t < F.lit(3.0 * df), F.lit(1.0) - within).otherwise(tail)

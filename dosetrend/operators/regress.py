@@ -78,7 +78,7 @@ def trend_inference(fit: DataFrame, years: tuple[int, int], lo: int, hi: int) ->
     """Add standard errors, t, two-sided p, the slope's 95% interval, adj_r2 and f.
 
     Degrees of freedom are ``n - 2``. With fewer than 3 points every
-    inference column is NULL. When SSR is 0 the standard errors are 0 and t,
+    inference column is NULL. When SSR is 0, or just rounding beside the values, t,
     p, the interval and f are NULL.
     """
     w = _Window(years, lo, hi)
@@ -91,7 +91,7 @@ def trend_inference(fit: DataFrame, years: tuple[int, int], lo: int, hi: int) ->
     s2 = F.col("ssr") / F.lit(float(dfree))
     slope_se = F.sqrt(s2 / F.lit(w.sxx))
     intercept_se = F.sqrt(s2 * F.lit(1.0 / w.n + w.xbar**2 / w.sxx))
-    defined = F.col("ssr") > F.lit(0.0)
+    defined = (F.col("ssr") > F.lit(0.0)) & (F.col("r2") < F.lit(1.0))  # else only rounding is left of SSR
     t = F.when(defined, F.col("slope") / F.col("slope_se"))
     return (
         fit.withColumn("slope_se", slope_se)

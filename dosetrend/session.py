@@ -21,10 +21,14 @@ class WorkRootMissing(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and tables."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session for checkpoints and tables.
+
+    It is the same for every application with the same setting, so streams
+    and upsert tables go on where the last application stopped.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and (own := spark.sparkContext.getCheckpointDir()):
+        root = own.rstrip("/").rpartition("/")[0]  # the context adds a new folder per application
     if not root:
         raise WorkRootMissing(
             "set spark.checkpoint.dir (a folder every executor can reach) "

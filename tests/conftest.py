@@ -7,10 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(name: str) -> str:
-    """Folder ``name`` (sf0.001, sf0.01, sf0.1, odd) under ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")

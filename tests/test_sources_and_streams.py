@@ -25,7 +25,7 @@ from dosetrend.sources.readers import (
 from dosetrend.sources.writers import write_pair_lines, write_series_text
 from dosetrend.streaming.jobs import merge_latest_batch, read_table, running_opioid_series, running_yearly_totals, upsert_current_facts
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows
 
 HEADER = (
