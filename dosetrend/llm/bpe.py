@@ -20,9 +20,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from dosetrend.llm.text_hashing import span_hashes, text_slices
+from dosetrend.llm.text_hashing import slices, span_hashes, text_slices
 
 WORDS_KEPT = 400_000
+#: Tokens that are decoded at a time.
+SLICE_TOKENS = 1 << 18
 #: The split pattern that ``word_bounds`` follows.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NONE = np.iinfo(np.int64).max
@@ -260,10 +262,12 @@ def decode_tokens(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(definition.value)
         for batch in batches:
-            lists = batch.column(ids)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, offsets = tokenizer.decode(lists.flatten().to_numpy(), np.r_[0, np.cumsum(counts)])
-            column = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
-            yield _with_column(batch, text, column.cast(pa.string()))
+            counts = batch.column(ids).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            for start, end in slices(np.r_[0, np.cumsum(counts, dtype=np.int64)], SLICE_TOKENS):
+                part = batch.slice(start, end - start)
+                tokens = part.column(ids).flatten().to_numpy()
+                data, offsets = tokenizer.decode(tokens, np.r_[0, np.cumsum(counts[start:end], dtype=np.int64)])
+                column = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+                yield _with_column(part, text, column.cast(pa.string()))
 
     return rows.mapInArrow(decode, _schema(rows, text, "string"))
