@@ -1,10 +1,11 @@
 """Exact n-gram Jaccard join with signature trees.
 
-Two sets that link differ in a bounded number of shingles. Cutting the shingle
-space into more parts than that leaves linked sets some part in common, so
-equal parts bring all possible partners into one cluster, and most documents,
-which share no part, never travel. Inside a cluster a signature tree
-joins the sets: nodes hold OR-combined token bitmaps and size ranges, and a
+A set that links shares most of its shingles with one other set, so documents
+with too many shingles of their own leave first, after a compact count. For the
+rest, shingles are ordered from rare to frequent: linked sets must share one of
+their rarest few, which brings all possible partners into one cluster and keeps
+passages that many documents hold from joining them. Inside a cluster a
+signature tree joins the sets: nodes hold OR-combined token bitmaps and size ranges, and a
 dual traversal drops node pairs whose greatest possible overlap is too small.
 Pairs of one component need no further link, so copies are never expanded into
 all pairs.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from dosetrend.llm.text_hashing import BYTE_CODES, flat_bytes, lower_ascii, mix,
 
 LEAF = 16
 NODE_ROWS = 1_024
+#: Shingles that one task counts, about; more shingles make more buckets.
+BUCKET_SHINGLES = 4_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,43 +51,24 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(lows, np.int64)
 
 
-def part_digests(hashes: np.ndarray, rows: np.ndarray, documents: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of the parts of every set, and their document rows.
+def prefix_length(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of its lowest shingles a set shows, and how many of those may stand in no other set if it links.
 
-    A band pair allows at most d differing shingles. With d + 2 parts, two at
-    least are equal in linked sets; so a set needs its empty parts only if it
-    has two or more of them. Where d is 0 only equal sets link, and there are
-    no parts.
+    A set lacks at most ``sizes - needed`` of its shingles in a partner. Showing
+    ``extra`` more leaves at least the smallest partner's ``extra`` in common.
     """
-    bands = size_bands(percent)
-    sizes = np.bincount(rows, minlength=documents)
-    band = np.searchsorted(bands, sizes, side="right") - 1
-    found, owners = [], []
-    for lower in (0, 1):  # as the smaller side of a band pair, and as the larger
-        pair = band - lower
-        allowed = 2 * (bands[np.clip(pair, 0, None) + 2] - 1) * (100 - percent) // (100 + percent)
-        parts = np.where((pair >= 0) & (allowed > 0) & (sizes > 0), allowed + 2, 0)
-        start = np.cumsum(parts) - parts
-        use = parts[rows] > 0
-        part = ((hashes[use] >> np.uint64(32)) * parts[rows[use]].astype(np.uint64)) >> np.uint64(32)
-        slot = start[rows[use]] + part.astype(np.int64)
-        total = np.zeros(int(parts.sum()), np.uint64)
-        np.add.at(total, slot, mix(hashes[use]))
-        filled = np.bincount(slot, minlength=len(total)) > 0
-        owner = np.repeat(np.arange(documents), parts)
-        empty = np.bincount(owner[~filled], minlength=documents)
-        keep = filled | (empty[owner] > 1)
-        label = pair[owner].astype(np.uint64) << np.uint64(40) | (np.arange(len(total)) - start[owner]).astype(np.uint64)
-        found.append(mix(total + mix(label + np.uint64(1)))[keep])
-        owners.append(owner[keep])
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order], owner[order]
+
+    def extra(n: np.ndarray) -> np.ndarray:
+        return np.minimum(np.maximum(3 * n // 10, 1), n)
+
+    needed = -(-percent * sizes // 100)
+    shown = np.minimum(sizes - needed + extra(sizes), sizes)
+    return shown, np.where(sizes > 0, shown - extra(needed), -1)
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, documents: int) -> pa.Array:
     ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=documents))]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 class SignatureTree:
@@ -160,8 +145,8 @@ def tree_links(left: SignatureTree, right: SignatureTree, group: np.ndarray, per
     return links
 
 
-def _profile(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per document: set size, two digests of the set and the digests of its parts."""
+def _profile(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """Per document: set size and two digests of the set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,20 +158,95 @@ def _profile(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
                 sums = np.zeros((2, count), np.uint64)
                 np.add.at(sums[0], rows, mix(hashes))
                 np.add.at(sums[1], rows, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))
-                parts, owner = part_digests(hashes, rows, count, percent)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(key).slice(start, count).cast(pa.int64()),
                         pa.array(np.bincount(rows, minlength=count)),
                         pa.array(sums[0].view(np.int64)),
                         pa.array(sums[1].view(np.int64)),
-                        _lists(parts, owner, count),
                     ],
-                    names=["id", "n_shingles", "digest", "digest2", "parts"],
+                    names=["id", "n_shingles", "digest", "digest2"],
+                )
+
+    return docs.select(key, text).mapInArrow(profile, "id long, n_shingles long, digest long, digest2 long")
+
+
+def _may_link(docs: DataFrame, key: str, text: str, size: int, percent: int, buckets: int) -> DataFrame:
+    """``id`` of every document that shares enough of its lowest shingles with any others.
+
+    Each slice of documents sends every shingle once to the bucket of its hash,
+    so a passage that stands everywhere costs one entry a slice. Buckets answer
+    with the number of shingles that stand nowhere else, per document.
+    """
+    schema = "slice long, ids array<long>, spare array<long>, places array<int>, counts array<int>"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            data, offsets = flat_bytes(batch.column(text))
+            for start, end in slices(offsets):
+                count = end - start
+                own = offsets[start : end + 1]
+                hashes, rows = shingle_sets(data[own[0] : own[-1]], own - own[0], size)
+                sizes = np.bincount(rows, minlength=count)
+                shown, spare = prefix_length(sizes, percent)
+                low = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows] < shown[rows]
+                hashes, first, times = np.unique(hashes[low], return_index=True, return_counts=True)
+                places = np.where(times == 1, rows[low][first], -1)  # -1: known to be shared
+                bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort((places, bucket))
+                used, sent = np.unique(bucket, return_counts=True)
+                owner = np.repeat(np.arange(len(used)), sent)
+                ids = batch.column(key).slice(start, count).cast(pa.int64())
+                none = pa.nulls(len(used), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.r_[name % buckets, used]),
+                        pa.array(np.full(len(used) + 1, name)),
+                        pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, count], pa.int32()), ids), none]),
+                        pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, count], pa.int32()), pa.array(spare)), none]),
+                        pa.concat_arrays([pa.array([[]], pa.list_(pa.int32())), _lists(places[order].astype(np.int32), owner, len(used))]),
+                        pa.concat_arrays([pa.array([[]], pa.list_(pa.int64())), _lists(hashes[order].view(np.int64), owner, len(used))]),
+                    ],
+                    names=["bucket", "slice", "ids", "spare", "places", "hashes"],
                 )
+                name += 1
+
+    def answer(table: pa.Table) -> pa.Table:
+        lists = table.column("hashes").combine_chunks()
+        row = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
+        places = table.column("places").combine_chunks().flatten().to_numpy()
+        _, first, times = np.unique(lists.flatten().to_numpy(), return_index=True, return_counts=True)
+        alone = first[times == 1]
+        alone = alone[places[alone] >= 0]
+        found, counts = np.unique(row[alone] << 32 | places[alone], return_counts=True)
+        owner = found >> 32
+        replies = [_lists(v.astype(np.int32), owner, len(table)) for v in (found & 0xFFFFFFFF, counts)]
+        return pa.table([*table.select(["slice", "ids", "spare"]).columns, *replies], names=["slice", "ids", "spare", "places", "counts"])
+
+    def decide(table: pa.Table) -> pa.Table:
+        ids, spare = (table.column(n).combine_chunks().flatten() for n in ("ids", "spare"))
+        alone = np.zeros(len(ids), np.int64)
+        np.add.at(alone, *(table.column(n).combine_chunks().flatten().to_numpy() for n in ("places", "counts")))
+        return pa.table({"id": ids.filter(pa.array(alone <= spare.to_numpy()))})
+
+    asked = docs.select(key, text).mapInArrow(
+        ask, "bucket long, slice long, ids array<long>, spare array<long>, places array<int>, hashes array<long>"
+    )
+    return asked.groupBy("bucket").applyInArrow(answer, schema).groupBy("slice").applyInArrow(decide, "id long")
+
 
-    schema = "id long, n_shingles long, digest long, digest2 long, parts array<long>"
-    return docs.select(key, text).mapInArrow(profile, schema)
+def _rare_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets that share one of their rarest shingles, as many as linked sets must."""
+    single = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    ranked = single.join(common, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("common"))
+    # Shingles that no other set holds come first in the order and take up places.
+    places = F.size("common") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    rare = ranked.withColumn("places", places).where("places > 0")
+    rare = written(rare.select("id", F.explode(F.slice("common", F.lit(1), F.col("places"))["shingle"]).alias("shingle")), "rare_shingles")
+    lowest = rare.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return rare.join(lowest, "shingle").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -199,7 +259,7 @@ def _sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 own = offsets[start : end + 1]
                 hashes, rows = shingle_sets(data[own[0] : own[-1]], own - own[0], size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(start, end - start).cast(pa.int64()), _lists(hashes, rows, end - start)], names=["id", "shingles"]
+                    [batch.column(key).slice(start, end - start).cast(pa.int64()), _lists(hashes.view(np.int64), rows, end - start)], names=["id", "shingles"]
                 )
 
     return docs.select(key, text).mapInArrow(build, "id long, shingles array<long>")
@@ -259,18 +319,17 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     shingles and link with nothing. Returns the key, n_shingles and
     component_id, the smallest key that links reach, itself included.
     """
-    profiles = written(_profile(docs, key, text, size, percent), "profiles")
+    profiles = written(_profile(docs, key, text, size), "profiles")
     digests = ["n_shingles", "digest", "digest2"]
     firsts = written(profiles.where("n_shingles > 0").groupBy(*digests).agg(F.min("id").alias("first")), "first_copies")
-    parts = profiles.where(F.size("parts") > 0).join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    parts = parts.select("id", "n_shingles", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("part", "low")
-    maybe = parts.join(shared, "part").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    clusters = connected_components(maybe).withColumnRenamed("component", "cluster")
-    clusters = written(clusters.join(profiles.select("id", "n_shingles"), "id"), "clusters")
-    wanted = clusters.select(F.col("id").alias(key))
-    near = docs.join(small_side(wanted), key, "left_semi")
-    links = connected_components(_cluster_links(_sets(near, key, text, size), clusters, percent))
+    shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    maybe = _may_link(docs, key, text, size, percent, 1 + shingles // BUCKET_SHINGLES)
+    maybe = written(maybe.join(firsts.select(F.col("first").alias("id")), "id", "left_semi"), "candidates")
+    near = docs.join(small_side(maybe.select(F.col("id").alias(key))), key, "left_semi")
+    sets = written(_sets(near, key, text, size), "sets")
+    clusters = connected_components(_rare_links(sets, percent)).withColumnRenamed("component", "cluster")
+    clusters = written(clusters.join(sets.select("id", F.size("shingles").cast("long").alias("n_shingles")), "id"), "clusters")
+    links = connected_components(_cluster_links(sets, clusters, percent))
     classes = firsts.join(links.withColumnRenamed("id", "first"), "first", "left")
     classes = classes.select(*digests, F.coalesce("component", "first").alias("component_id"))
     return profiles.join(classes, digests, "left").select(
