@@ -16,14 +16,15 @@ Two pairing strategies follow from what the caller asks for:
   unit direction ``u`` that bounds ``|a.u + b.u|`` by the same radius, so
   after projecting every series on a few orthonormal trend directions and
   cutting each axis into cells as wide as the radius, a qualifying pair
-  lies in cells at most one apart on every axis. The smaller side is copied
-  to its 3**k neighbour cells (mirrored), the larger side keeps its own
-  cell, and an equi-join on the cell finds every candidate; a three-term
-  test on the projections (Bessel's inequality) drops most candidates and
-  the exact dot product decides the rest. Cells that hold too many rows of
-  the larger side are split by a salt and the matching copies repeated per
-  salt, so no task receives a hot cell whole. The answer is exact, and candidates are bounded
-  by geometry rather than by the product of the sides.
+  lies in cells at most one apart on every axis. One side keeps its (mirrored)
+  cell, the other looks into its 3**k neighbour cells, and an equi-join on the
+  cell finds every candidate; a three-term test on the projections (Bessel's
+  inequality) drops most candidates and the exact dot product decides the
+  rest. A smaller side under the broadcast bound is sent once, uncopied, and
+  the larger side looks it up. Beyond the bound both sides of a full cell are
+  split, and every part of one meets every part of the other in a task of its
+  own. The answer is exact, and candidates are bounded by geometry rather
+  than by the product of the sides.
 """
 
 from __future__ import annotations
@@ -42,12 +43,12 @@ from dosetrend.operators.series import series_length
 # key, so 250,000 of them stay around 60 MB per executor.
 MAX_BROADCAST_SERIES = 250_000
 
-# Trend directions used by the threshold grid; the smaller side is copied
-# 3**GRID_AXES times.
+# Trend directions used by the threshold grid; one side looks into 3**GRID_AXES
+# cells.
 GRID_AXES = 3
 
-# Rows of the larger side that one grid cell may send to one task before the
-# cell is split by a salt.
+# Rows of either side that one grid cell may send to one task before the side
+# is split there.
 ROWS_PER_CELL_TASK = 50_000
 
 
@@ -137,7 +138,7 @@ def _project_cells(z: DataFrame, zcol: str, directions, width: float, sign: floa
         "*", *[add_all([e * F.lit(sign * uj) for e, uj in zip(elements(zcol, n), u)]).alias(f"_{tag}{j}")
                for j, u in enumerate(directions)]
     )
-    cells = [F.floor(F.col(f"_{tag}{j}") / F.lit(width)).cast("int").alias(f"_g{j}") for j in range(len(directions))]
+    cells = [F.floor(F.col(f"_{tag}{j}") / F.lit(width)).alias(f"_g{j}") for j in range(len(directions))]
     return projected.select("*", *cells)
 
 
@@ -172,33 +173,30 @@ def _pairs_below(zl, zr, n_left, n_right, below, n, max_broadcast_series, axes,
     left_is_small = n_left <= n_right
     small, big = (zl, zr) if left_is_small else (zr, zl)
     small_z, big_z = ("left_z", "right_z") if left_is_small else ("right_z", "left_z")
-    # The big side keeps its own cell; the small side is mirrored (a.u vs -b.u)
-    # and copied to every neighbour cell.
     big_c = _project_cells(big, big_z, directions, width, 1.0, "pb")
-    small_c = _neighbour_cells(_project_cells(small, small_z, directions, width, -1.0, "ps"), axes)
+    small_c = _project_cells(small, small_z, directions, width, -1.0, "ps")
     projections = [f"_pb{j}" for j in range(axes)] + [f"_ps{j}" for j in range(axes)]
     if min(n_left, n_right) <= max_broadcast_series:
         # Spread the larger side over the cores first: a checkpointed table of
         # series may sit in a few partitions, and the pair work is per row.
         slices = max(1, min(max(n_left, n_right), spark.sparkContext.defaultParallelism))
-        joined = big_c.repartition(slices).join(F.broadcast(small_c), on=cell_cols)
+        joined = _neighbour_cells(big_c.repartition(slices), axes).join(F.broadcast(small_c), on=cell_cols)
         return joined.filter(_near_enough(axes, width)).drop(*cell_cols, *projections)
-    # Salt the cells that hold many rows of the big side. The number of
-    # cells is bounded by the grid (at most (2 / width + 2) ** axes), not
-    # by the data, so their counts are a small result.
-    counts = big_c.groupBy(*cell_cols).count()
-    salts = counts.select(
-        *cell_cols, F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_cell_task))).cast("int").alias("_salts")
-    )
-    key_cols = [c for c in big.columns if not c.endswith("_z")]
-    big_s = big_c.join(F.broadcast(salts), on=cell_cols).withColumn(
-        "_salt", F.pmod(F.xxhash64(*key_cols), F.col("_salts")).cast("int")
-    )
-    small_s = small_c.join(F.broadcast(salts), on=cell_cols).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    small_c = _neighbour_cells(small_c, axes)
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*cell_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_cell_task)).alias(name))
+
+    def split(side: DataFrame, own: str, other: str) -> DataFrame:
+        keys = [c for c in side.columns if c.startswith(("left_", "right_")) and not c.endswith("_z")]
+        placed = side.join(cuts, on=cell_cols).withColumn(own, F.pmod(F.xxhash64(*keys), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+
+    cuts = parts(big_c, "_cut_big").join(parts(small_c, "_cut_small"), on=cell_cols)
+    joined = split(big_c, "_cut_big", "_cut_small").join(
+        split(small_c, "_cut_small", "_cut_big"), on=[*cell_cols, "_cut_big", "_cut_small"]
     )
-    joined = big_s.drop("_salts").join(small_s.drop("_salts"), on=[*cell_cols, "_salt"])
-    return joined.filter(_near_enough(axes, width)).drop(*cell_cols, "_salt", *projections)
+    return joined.filter(_near_enough(axes, width)).drop(*cell_cols, "_cut_big", "_cut_small", *projections)
 
 
 def pair_correlations(
@@ -234,7 +232,9 @@ def pair_correlations(
 
     n_left, n_right = zl.count(), zr.count()
     spark = left.sparkSession
-    if below is not None and below < 0:
+    if below is not None and below <= -1:
+        pairs = zl.join(zr, F.lit(False))  # no correlation is under -1
+    elif below is not None and below < 0:
         pairs = _pairs_below(
             zl, zr, n_left, n_right, below, n, max_broadcast_series, grid_axes, rows_per_cell_task, spark
         )
@@ -272,10 +272,6 @@ def label_pairs(
     return pairs.select(left_label.alias("left_label"), right_label.alias("right_label"), value)
 
 
-# Widest grid a pivot may build; a grid is for display, large results stay pairs.
-MAX_MATRIX_COLUMNS = 1_000
-
-
 def correlation_matrix(
     pairs: DataFrame,
     row: str,
@@ -286,13 +282,10 @@ def correlation_matrix(
     """Pivot pairs into a grid: one row per ``row`` label, one column per ``column`` label.
 
     Columns are sorted by label and rows are ordered by label. Pass
-    ``columns`` when they are known; otherwise they are found with one small
-    job and checked against ``MAX_MATRIX_COLUMNS``.
+    ``columns`` when they are known; otherwise one job finds them. A grid is
+    for display: every label becomes a column, so keep large results as pairs.
     """
     if columns is None:
-        distinct = pairs.select(column).distinct()
-        if distinct.count() > MAX_MATRIX_COLUMNS:
-            raise ValueError(f"more than {MAX_MATRIX_COLUMNS} columns; keep the result as pairs")
-        columns = [r[0] for r in distinct.orderBy(column).collect()]
+        columns = [r[0] for r in pairs.select(column).distinct().collect()]
     grid = pairs.groupBy(row).pivot(column, sorted(columns)).agg(F.first(value))
     return grid.orderBy(row)

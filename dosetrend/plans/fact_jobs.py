@@ -127,12 +127,16 @@ ARCHIVE_OPIOID_NATIONAL = "trend_opioid_national"
 ARCHIVE_SHARES = "normalized"
 
 
-def top_k_archived_series(spark: SparkSession, root: str) -> DataFrame:
-    """The ten archived national opioid series with the largest all-years total."""
-    good = parsed_archive(Tables(spark, root))
+def archived_opioid_national(t: Tables) -> DataFrame:
+    """Good archived lines of national opioid series, shares left out."""
     parts = F.split(F.col("path"), "/")
     folder = F.get(parts, F.size(parts) - 2)
-    national = good.filter((folder == ARCHIVE_OPIOID_NATIONAL) & ~F.array_contains(parts, ARCHIVE_SHARES))
+    return parsed_archive(t).filter((folder == ARCHIVE_OPIOID_NATIONAL) & ~F.array_contains(parts, ARCHIVE_SHARES))
+
+
+def top_k_archived_series(spark: SparkSession, root: str) -> DataFrame:
+    """The ten archived national opioid series with the largest all-years total."""
+    national = archived_opioid_national(Tables(spark, root))
     with_total = national.withColumn("total", F.aggregate("values", F.lit(0.0), lambda acc, v: acc + v))
     order = [F.col("total").desc(), F.col("key").desc(), F.col("path").asc(), F.col("line_no").asc()]
     top = with_total.orderBy(*order).limit(DEFAULT_K)

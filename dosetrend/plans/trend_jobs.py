@@ -25,7 +25,7 @@ from dosetrend.operators.series import (
 )
 from dosetrend.functions.series import elements
 from dosetrend.plans.tables import Tables
-from dosetrend.plans.trends import build_trends, check_options, current_facts, series_from_sums, yearly_sums
+from dosetrend.plans.trends import build_trends, check_options, class_facts, current_facts, series_from_sums, yearly_sums
 
 YEARS = DEFAULT_YEARS
 
@@ -40,7 +40,7 @@ def class_series(t: Tables, drug_type: str, level: str, canonical: bool = False)
 
 def area_series(t: Tables, drug_type: str) -> DataFrame:
     """Lazy per-state series of all items of a class (``area, values``)."""
-    return collapse_series(class_series(t, drug_type, "state"), ["area"], YEARS)
+    return dense_series(class_facts(t.utilization(), t.class_list(drug_type), drug_type), ["area"], YEARS)
 
 
 # ---------------------------------------------------------------- trend builds

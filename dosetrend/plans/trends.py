@@ -5,13 +5,11 @@ The plan is a single lazy chain that Catalyst optimizes end to end:
     scan (pruned to the used columns)
       -> swap repair, flag and state filters, units parse      (narrow)
       -> class key, broadcast semi join with the class list     (narrow)
-      -> partial sums per (item, state, year), one exchange     (yearly sums)
-      -> dense 1992-2018 arrays per item or (item, state)       (second, much
-                                                                 smaller exchange)
+      -> dense 1992-2018 arrays per item, state or both         (27 partial sums
+                                                                 a task, one exchange)
 
-The yearly sums are the long intermediate; jobs that must keep them write
-them first and build the series from the written table, which also cuts the
-lineage before the second aggregation.
+Jobs that must keep the yearly sums per (item, state, year) write them first
+and build the series from the written table.
 """
 
 from __future__ import annotations
@@ -61,7 +59,7 @@ def yearly_sums(raw: DataFrame, class_list: DataFrame, drug_type: str, canonical
 
 
 def series_from_sums(sums: DataFrame, level: str, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
-    """Dense series from yearly sums: per ``item`` (national) or ``item, area`` (state)."""
+    """Dense series from facts or their yearly sums: per ``item`` (national) or ``item, area`` (state)."""
     if level not in LEVELS:
         raise ValueError(f"unknown level {level!r}; expected one of {LEVELS}")
     keys = ["item"] if level == "national" else ["item", "area"]
@@ -78,7 +76,7 @@ def build_trends(
 ) -> DataFrame:
     """Raw facts to dense series of one class at one level (lazy)."""
     check_options(drug_type, level, canonical)
-    return series_from_sums(yearly_sums(raw, class_list, drug_type, canonical), level, years)
+    return series_from_sums(class_facts(raw, class_list, drug_type, canonical), level, years)
 
 
 def current_facts(raw: DataFrame) -> DataFrame:

@@ -8,18 +8,24 @@ were delivered (their headers drift between years, see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dosetrend.functions.parsing import parse_double
 from dosetrend.sources.schemas import (
     DIRECTORY_SCHEMA,
     FACT_SCHEMA,
     OPIOID_CATALOG_SCHEMA,
-    PAIR_SCHEMA,
     RAW_FACT_SCHEMA,
     SERIES_LINES_SCHEMA,
 )
 
+# Name of a column that holds one year's values.
+YEAR_NAME = re.compile(r"^\d{4}$")
+
 
 def table_file(root: str, name: str) -> str:
     """Location of table ``name`` inside a folder of parquet tables."""
@@ -145,14 +151,36 @@ def read_series_text(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(spark, path).withColumnRenamed("file", "path")
 
 
-def read_correlation_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Pair files ``left,right,r`` with a declared schema.
+def read_headed_series(spark: SparkSession, path: str) -> DataFrame:
+    """Series files with a header line and one column per year: key columns, then ``values``.
+
+    Every file's own header says which column holds which year, so files may
+    order their columns differently; ``values`` ascend by year. Columns whose
+    name is not a four-digit year are keys and stay text; all files need the
+    same ones. Fields hold no commas. Empty or unreadable cells are NULL.
+    """
+    lines = number_lines(spark, path).withColumn("fields", F.split("line", ",", -1))
+    headers = lines.where("line_no = 1").select("file", F.transform("fields", lambda name: F.trim(name)).alias("names"))
+    first = headers.first()
+    keys = [name for name in first["names"] if not YEAR_NAME.match(name)] if first else ["item"]
+    years = F.array_sort(F.filter("names", lambda name: name.rlike(YEAR_NAME.pattern)))
+
+    def cell(name: Column) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+    rows = lines.where("line_no > 1").join(headers, "file")
+    return rows.select(*[cell(F.lit(key)).alias(key) for key in keys], F.transform(years, lambda year: parse_double(cell(year))).alias("values"))
+
+
+def read_correlation_pairs(spark: SparkSession, path: str, keys: Sequence[str] = ("left_item", "right_item")) -> DataFrame:
+    """Pair files ``left,right,r`` with a declared schema; ``keys`` names the fields before ``r``.
 
+    State-level files have four: left item and area, right item and area.
     Lines written by older tools end in a tab and leave ``r`` empty when it is
     undefined; trailing white space is ignored and an empty ``r`` is NULL.
     """
     return (
-        spark.read.schema(PAIR_SCHEMA)
+        spark.read.schema(", ".join(f"`{key}` string" for key in keys) + ", corr double")
         .option("header", False)
         .option("ignoreTrailingWhiteSpace", True)
         .option("ignoreLeadingWhiteSpace", True)

@@ -85,11 +85,3 @@ SERIES_LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("left_item", T.StringType()),
-        T.StructField("right_item", T.StringType()),
-        T.StructField("corr", T.DoubleType()),
-    ]
-)
