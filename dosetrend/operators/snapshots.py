@@ -9,7 +9,12 @@ version below ``v`` is deterministic, so a retried batch finds its version
 already committed and writes nothing, and nothing is applied twice. Every
 attempt writes a folder of its own, so no attempt ever replaces files
 another one made; a failed attempt leaves an uncommitted folder that readers
-ignore. A table format with MERGE (Delta Lake, Iceberg) can replace this
+ignore.
+
+Large tables are kept in parts (``commit_parts``): a version then holds only
+the parts its batch touches, and readers take every part from the newest
+version that has it, so a small batch leaves the rest of the table as it is.
+A table format with MERGE (Delta Lake, Iceberg) can replace this
 module without changing any operator.
 """
 
@@ -18,7 +23,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Parts of a table that is merged part by part.
+PARTS = 64
 
 
 def _fs(spark: SparkSession, root: str):
@@ -87,3 +96,50 @@ def next_version(spark: SparkSession, root: str) -> int:
     """One above the newest committed version (0 for a new table)."""
     versions = committed_versions(spark, root)
     return versions[-1] + 1 if versions else 0
+
+
+def _part(by: str) -> Column:
+    return F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")
+
+
+def _newest_parts(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """Part number to its folder in the newest committed version that holds it."""
+    fs, jvm = _fs(spark, root)
+    found: dict[int, str] = {}
+    for version, path in sorted(_committed(spark, root).items()):
+        if below is None or version < below:
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+                name = status.getPath().getName()
+                if name.startswith("part="):
+                    found[int(name.removeprefix("part="))] = status.getPath().toString()
+    return found
+
+
+def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a table kept in parts, or None when it has none."""
+    parts = _newest_parts(spark, root)
+    return spark.read.parquet(*parts.values()) if parts else None
+
+
+def commit_parts(
+    spark: SparkSession,
+    root: str,
+    version: int,
+    updates: DataFrame,
+    by: str,
+    merge: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Write version ``version``: ``merge`` of the updates and the old rows of the parts they touch.
+
+    Rows are dealt to parts by a hash of column ``by``, which must belong to
+    the key that ``merge`` works on. A version that is already committed (a
+    retried batch) writes nothing.
+    """
+    if version in _committed(spark, root):
+        return
+    touched = [row[0] for row in updates.select(_part(by)).distinct().collect()]
+    old = _newest_parts(spark, root, below=version)
+    paths = [old[part] for part in touched if part in old]
+    rows = spark.read.parquet(*paths).select(*updates.columns).unionByName(updates) if paths else updates
+    merged = merge(rows).withColumn("part", _part(by)).hint("rebalance", F.col("part"))
+    merged.write.partitionBy("part").parquet(snapshot_path(root, version, uuid.uuid4().hex[:12]))

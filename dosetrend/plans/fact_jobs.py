@@ -67,20 +67,15 @@ def quarantine_utilization(spark: SparkSession, root: str) -> DataFrame:
 def current_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the facts into the current fact table: one row per fact key, latest load wins.
 
-    The table is a series of snapshots; this run adds the next one, merged
-    from the previous snapshot and the input. Merging by maximum makes a
-    rerun produce the same rows again.
+    This run rewrites only the parts of the table whose years the input
+    holds. Merging by maximum makes a rerun produce the same rows again.
     """
     t = Tables(spark, root)
-    table = t.lasting_output("current_facts")
-    updates = t.utilization()
-
-    def merge(previous: DataFrame | None) -> DataFrame:
-        rows = updates if previous is None else previous.select(*FACT_COLUMNS).unionByName(updates.select(*FACT_COLUMNS))
-        return latest_versions(rows, FACT_KEY)
-
-    path = snapshots.commit_version(spark, table, snapshots.next_version(spark, table), merge)
-    return spark.read.parquet(path)
+    table = t.lasting_output("current_facts_by_year")
+    updates = t.utilization().select(*FACT_COLUMNS)
+    snapshots.commit_parts(spark, table, snapshots.next_version(spark, table), updates, "year", latest_versions)
+    current = snapshots.read_parts(spark, table)
+    return current if current is not None else updates
 
 
 # ---------------------------------------------------------------- side tables

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dosetrend.plans.tables import Tables
 from dosetrend.sources.schemas import FACT_SCHEMA
 from dosetrend.streaming.jobs import (
+    read_current_facts,
     read_table,
     running_opioid_series,
     running_yearly_totals,
@@ -44,9 +45,10 @@ def _result(spark: SparkSession, table: str, empty_schema: str) -> DataFrame:
 def stream_ingest_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Stream the fact files into the current fact table (one row per fact key, latest wins)."""
     t = Tables(spark, root)
-    table = t.lasting_output("stream_current_facts")
-    _drain(upsert_current_facts(spark, arriving_fact_files(root), table, t.lasting_output("stream_current_facts_checkpoint")))
-    return _result(spark, table, FACT_SCHEMA.simpleString())
+    table = t.lasting_output("stream_facts_by_year")
+    _drain(upsert_current_facts(spark, arriving_fact_files(root), table, t.lasting_output("stream_facts_by_year_checkpoint")))
+    current = read_current_facts(spark, table)
+    return current if current is not None else spark.createDataFrame([], FACT_SCHEMA)
 
 
 def stream_yearly_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ schema, record their progress in a checkpoint folder, and write through
 - the streaming engine logs each micro-batch's files before running it and
   replays the same files under the same batch id after a failure;
 - every batch writes snapshot ``v=<batch id>`` from the newest committed
-  snapshot below it, so a replayed batch rewrites the same snapshot and
+  rows below it (for facts, only the parts of the years it touches), so a replayed batch rewrites the same snapshot and
   nothing is applied twice;
 - the merges are "latest version wins" (a maximum, which is idempotent) or
   "replace rows by key" with values the state store already accumulated.
@@ -49,25 +49,25 @@ def _start(stream: DataFrame, merge_batch, checkpoint: str, output_mode: str, av
     return writer.start()
 
 
-def merge_latest_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, key: Sequence[str] = FACT_KEY) -> str:
-    """Merge one batch of fact rows into the current-fact table as snapshot ``batch_id``."""
-
-    def merge(previous: DataFrame | None) -> DataFrame:
-        rows = batch.select(*FACT_COLUMNS)
-        if previous is not None:
-            rows = previous.select(*FACT_COLUMNS).unionByName(rows)
-        return latest_versions(rows, key)
-
-    return snapshots.commit_version(spark, table, batch_id, merge)
+def merge_latest_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, key: Sequence[str] = FACT_KEY) -> None:
+    """Merge one batch of fact rows into the current-fact table, rewriting only the parts of its years."""
+    snapshots.commit_parts(spark, table, batch_id, batch.select(*FACT_COLUMNS), "year", lambda rows: latest_versions(rows, key))
 
 
 def replace_rows_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, key: Sequence[str]) -> str:
-    """Replace the rows of ``batch`` by key in the table, as snapshot ``batch_id``."""
+    """Replace the rows of ``batch`` by key in the table, as snapshot ``batch_id``.
+
+    The batch is kept while it is merged, so its aggregation runs once.
+    """
 
     def merge(previous: DataFrame | None) -> DataFrame:
         return batch if previous is None else replace_by_key(previous, batch, key)
 
-    return snapshots.commit_version(spark, table, batch_id, merge)
+    batch.persist()
+    try:
+        return snapshots.commit_version(spark, table, batch_id, merge)
+    finally:
+        batch.unpersist()
 
 
 def upsert_current_facts(
@@ -146,5 +146,10 @@ def running_opioid_series(
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed snapshot of a streaming target table."""
+    """The current rows of a table of totals or series."""
     return snapshots.read_latest(spark, table)
+
+
+def read_current_facts(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current rows of the fact table that ``upsert_current_facts`` keeps."""
+    return snapshots.read_parts(spark, table)

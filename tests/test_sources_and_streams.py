@@ -23,7 +23,7 @@ from dosetrend.sources.readers import (
     read_utilization_csv,
 )
 from dosetrend.sources.writers import write_pair_lines, write_series_text
-from dosetrend.streaming.jobs import merge_latest_batch, read_table, running_opioid_series, running_yearly_totals, upsert_current_facts
+from dosetrend.streaming.jobs import merge_latest_batch, read_current_facts, read_table, running_opioid_series, running_yearly_totals, upsert_current_facts
 
 from helpers import data_dir
 from helpers import assert_same_rows
@@ -156,7 +156,7 @@ def test_streamed_current_facts_survive_restarts(spark, small_dir, tmp_path):
                 if f.endswith(".parquet"):
                     os.link(staging / f"part{i}" / f, arrivals / f"p{i}-{f}")
         upsert_current_facts(spark, str(arrivals), table, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert_same_rows(read_table(spark, table).collect(), latest_versions(facts).collect())
+    assert_same_rows(read_current_facts(spark, table).collect(), latest_versions(facts).collect())
 
 
 def test_replayed_batch_is_not_applied_twice(spark, small_dir, tmp_path):
@@ -167,7 +167,19 @@ def test_replayed_batch_is_not_applied_twice(spark, small_dir, tmp_path):
     merge_latest_batch(spark, table, second, 1)
     merge_latest_batch(spark, table, second, 1)
     assert snapshots.committed_versions(spark, table) == [0, 1]
-    assert_same_rows(read_table(spark, table).collect(), latest_versions(facts).collect())
+    assert_same_rows(read_current_facts(spark, table).collect(), latest_versions(facts).collect())
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_years(spark, small_dir, tmp_path):
+    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
+    table = str(tmp_path / "t")
+    merge_latest_batch(spark, table, facts, 0)
+    before = set(read_current_facts(spark, table).inputFiles())
+    merge_latest_batch(spark, table, facts.where("year = '2015'"), 1)
+    after = set(read_current_facts(spark, table).inputFiles())
+    rewritten = {os.path.dirname(f).rpartition("=")[2] for f in before - after}
+    assert len(rewritten) == 1 and len(before & after) > 10
+    assert_same_rows(read_current_facts(spark, table).collect(), latest_versions(facts).collect())
 
 
 def test_streamed_totals_and_series_match_batch(spark, small_dir, tmp_path):
