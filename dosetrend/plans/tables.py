@@ -18,6 +18,20 @@ from dosetrend.sources.readers import (
 )
 
 
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` as the newest finished run over ``root`` wrote it, or None.
+
+    A rerun thereby replaces the table for its readers, who never see a run
+    that is still writing; the files of earlier runs stay until someone
+    expires them.
+    """
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, root, name)}/run-*/_SUCCESS")
+    found = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(runs)
+    paths = sorted(status.getPath().getParent().toString() for status in found or [])
+    return spark.read.parquet(paths[-1]) if paths else None
+
+
 class Tables:
     """The input tables under ``root`` (``<name>.parquet`` each) and output locations.
 
