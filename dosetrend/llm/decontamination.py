@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetrend.llm.text_hashing import BYTE_CODES, flat_bytes, lower_latin, mix, shingles, slices, span_hashes, tokens
+from dosetrend.llm.text_hashing import BYTE_CODES, flat_bytes, lower_latin, mix, slices, span_hashes, tokens
 
 WINDOW = 5
 #: Words of a window that must not be placeholders.
@@ -34,15 +34,15 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(span_hashes(BYTE_CODES[data], starts, ends))
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash, value behind a placeholder (0 for none) and document row of every word.
+def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Literal hash, placeholder (0 for none), whether it opens a sentence, and document row of every word.
 
     A word with a digit is a number; a unit follows a number; a name starts
-    with one capital inside a sentence, so words all in capitals stay words.
+    with one capital, so words all in capitals stay words.
     """
     starts, ends, rows = tokens(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), rows
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), rows
     lower = lower_latin(data)
     literal = span_hashes(BYTE_CODES[lower], starts, ends)
     digits = np.r_[0, np.cumsum((data >= 48) & (data <= 57))]
@@ -50,21 +50,57 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & (rows[1:] == rows[:-1]) & np.isin(literal[1:], _unit_hashes())
     stops = np.r_[0, np.cumsum(np.isin(data, [33, 46, 63]))]
-    inside = np.zeros(len(starts), bool)
-    inside[1:] = (rows[1:] == rows[:-1]) & (stops[starts[1:]] == stops[ends[:-1]])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (rows[1:] != rows[:-1]) | (stops[starts[1:]] != stops[ends[:-1]])
     second = data[np.minimum(starts + 1, len(data) - 1)]
-    capital = (data[starts] >= 65) & (data[starts] <= 90) & (second >= 97) & (second <= 122)
-    name = inside & capital & ~number & ~unit
-    template = np.select([number, unit, name], [NUMBER, UNIT, NAME], literal)
-    return template, np.where(number | unit | name, literal, np.uint64(0)), rows
+    name = (data[starts] >= 65) & (data[starts] <= 90) & (second >= 97) & (second <= 122)
+    return literal, np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0)), opens, rows
 
 
-def _windows(rows: DataFrame, key: str, text: str, wanted=None, mid_sentence: bool = False) -> DataFrame:
-    """``id``, ``at`` (first word), ``window`` and its placeholder ``values``; with ``wanted``, only windows in that sorted array.
+def _template_runs(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all runs of ``WINDOW`` words of which ``LITERALS`` are no placeholders."""
+    fixed = np.r_[0, np.cumsum(places == 0)]
+    starts = np.arange(max(len(rows) - WINDOW + 1, 0))
+    keep = (rows[starts] == rows[starts + WINDOW - 1]) & (fixed[starts + WINDOW] - fixed[starts] >= LITERALS)
+    return starts[keep], starts[keep] + WINDOW
 
-    ``mid_sentence`` adds the windows that a text has when it stands inside
-    another sentence, where its first word looks like a name.
+
+def _readings(words: tuple[np.ndarray, ...], item: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Start, end and placeholders of the windows of every way to read the words.
+
+    The capitalised first word of a sentence is a name in one reading and an
+    ordinary word in the other, as it is where a copy joins two sentences. An
+    item's first word can also be capitalised only in the copy.
     """
+    _, places, opens, rows = words
+    starts, ends = _template_runs(places, rows)
+    yield starts, ends, places
+    opener = opens & (places == NAME)
+    plain = np.where(opener, np.uint64(0), places)
+    count = np.r_[0, np.cumsum(opener)]
+    more, until = _template_runs(plain, rows)
+    other = count[until] > count[more]
+    if item:
+        other &= np.isin(until, ends)
+    yield more[other], until[other], plain
+    if item:
+        first = np.r_[True, rows[1:] != rows[:-1]][: len(rows)] & (places == 0)
+        raised = np.where(first, NAME, places)
+        starts, until = _template_runs(raised, rows)
+        yield starts, until, raised
+
+
+def _ragged(flags: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """The flagged values of every run of words."""
+    before = np.r_[0, np.cumsum(flags)]
+    sizes = before[ends] - before[starts]
+    offsets = np.r_[0, np.cumsum(sizes)]
+    at = np.repeat(before[starts] - offsets[:-1], sizes) + np.arange(offsets[-1])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[flags][at].view(np.int64)))
+
+
+def _windows(rows: DataFrame, key: str, text: str, wanted=None, item: bool = False) -> DataFrame:
+    """``id``, ``at`` (last word), ``window`` and its placeholder ``values``; with ``wanted``, only windows in that sorted array."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = wanted.value if wanted is not None else None
@@ -73,28 +109,20 @@ def _windows(rows: DataFrame, key: str, text: str, wanted=None, mid_sentence: bo
             keys = batch.column(key)
             for start, end in slices(offsets):
                 own = offsets[start : end + 1]
-                template, values, row = template_words(data[own[0] : own[-1]], own - own[0])
-                variants = [(template, values)]
-                if mid_sentence and len(row):
-                    first = np.r_[True, row[1:] != row[:-1]] & (template != NUMBER)
-                    variants.append((np.where(first, NAME, template), np.where(first, np.where(values > 0, values, template), values)))
-                for words, slots in variants:
-                    window, at = shingles(words, row, WINDOW)
-                    last = np.r_[slots, np.zeros(WINDOW, np.uint64)]
-                    behind = last[at[:, None] + np.arange(WINDOW)]
-                    short = np.r_[row, np.full(WINDOW, -1)][at + WINDOW - 1] != row[at]
-                    keep = ((behind == 0).sum(axis=1) >= LITERALS) & ~short
-                    if known is not None and len(known):
-                        keep &= known[np.minimum(np.searchsorted(known, window), len(known) - 1)] == window
-                    place = np.flatnonzero(keep)
+                words = template_words(data[own[0] : own[-1]], own - own[0])
+                literal, _, _, row = words
+                for starts, ends, places in _readings(words, item):
+                    window = span_hashes(np.where(places == 0, literal, places), starts, ends)
+                    if known is not None:
+                        keep = np.r_[known, np.uint64(0)][np.searchsorted(known, window)] == window
+                        starts, ends, window = starts[keep], ends[keep], window[keep]
+                    owner = row[starts]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            keys.take(pa.array(start + row[at[place]])),
-                            pa.array(at[place] - np.searchsorted(row, row[at[place]])),
-                            pa.array(window[place].view(np.int64)),
-                            pa.ListArray.from_arrays(
-                                pa.array(np.arange(len(place) + 1) * WINDOW, pa.int32()), pa.array(behind[place].ravel().view(np.int64))
-                            ),
+                            keys.take(pa.array(start + owner)),
+                            pa.array(ends - 1 - np.searchsorted(row, owner)),
+                            pa.array(window.view(np.int64)),
+                            _ragged(places != 0, literal, starts, ends),
                         ],
                         names=["id", "at", "window", "values"],
                     )
@@ -115,7 +143,7 @@ def contaminated_documents(
     Items with equal templates are all reported.
     """
     spark = docs.sparkSession
-    items = _windows(benchmark, item, text, mid_sentence=True).persist()
+    items = _windows(benchmark, item, text, item=True).persist()
     wanted = None
     if items.count() <= BROADCAST_WINDOWS:
         hashes = items.select("window").distinct().toPandas()["window"].to_numpy(np.int64)
@@ -123,7 +151,7 @@ def contaminated_documents(
     totals = items.groupBy("id").agg(F.count_distinct("at").alias("total")).withColumnRenamed("id", item)
     theirs = items.select(F.col("id").alias(item), F.col("at").alias("item_at"), "window", F.col("values").alias("item_values"))
     hits = _windows(docs, key, text, wanted).join(theirs.distinct(), "window")
-    pairs = F.filter(F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b")), lambda v: v["a"] != 0)
+    pairs = F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b"))
     aligned = hits.groupBy("id", item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )

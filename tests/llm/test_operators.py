@@ -74,6 +74,21 @@ def test_changed_questions_are_found(spark):
     assert {r["doc_id"] for r in got.collect()} >= {1, 2} and {r["doc_id"] for r in got.collect()}.isdisjoint({4, 5, 6})
 
 
+def leaks(spark, docs, items):
+    """Keys of documents and items that belong together."""
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_documents(docs, items).collect()}
+
+
+def test_names_that_open_sentences_can_change(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples at the shop. How many apples does Tom have now?"
+    changed = item.replace("Tom", "Anna").replace("5", "7").replace("3", "4")
+    joined = "The train leaves the old town at noon. The driver waits there for a long while."
+    docs = [f"A puzzle: {changed} Think.", changed, "Tom has 5 apples. He eats them.", joined.replace(". The", ", the")]
+    assert leaks(spark, docs, [item, joined]) == {(0, 0), (1, 0), (3, 1)}
+
+
 def test_segments_match_recursion():
     def best(scores, start, end):
         spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
