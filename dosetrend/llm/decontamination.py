@@ -8,7 +8,7 @@ behind the placeholders must then correspond one to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from dosetrend.llm.text_hashing import BYTE_CODES, flat_bytes, lower_latin, mix, slices, span_hashes, tokens
 
 WINDOW = 5
-#: Words of a window that must not be placeholders.
+#: Words of a window that must not be placeholders; a window with fewer reaches further back.
 LITERALS = 3
+#: Items of fewer words are found only as whole sentences, since single words stand in most documents.
+PHRASE = 3
 #: Benchmark window hashes up to this many are sent to every task (8 bytes each) to drop other windows early.
 BROADCAST_WINDOWS = 4_000_000
 UNITS = """mm cm m km in ft yd mi inch inches foot feet yard yards mile miles mg g kg lb lbs oz gram grams pound pounds ton tons
@@ -58,36 +60,68 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _template_runs(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of all runs of ``WINDOW`` words of which ``LITERALS`` are no placeholders."""
-    fixed = np.r_[0, np.cumsum(places == 0)]
-    starts = np.arange(max(len(rows) - WINDOW + 1, 0))
-    keep = (rows[starts] == rows[starts + WINDOW - 1]) & (fixed[starts + WINDOW] - fixed[starts] >= LITERALS)
-    return starts[keep], starts[keep] + WINDOW
+    """Start and end of the shortest run before every end that has ``WINDOW`` words, ``LITERALS`` of them no placeholders."""
+    fixed = np.flatnonzero(places == 0)
+    count = np.cumsum(places == 0)
+    last = np.flatnonzero(count >= LITERALS)
+    last = last[last >= WINDOW - 1]
+    starts = np.minimum(last - WINDOW + 1, fixed[count[last] - LITERALS])
+    keep = rows[starts] == rows[last]
+    return starts[keep], last[keep] + 1
 
 
-def _readings(words: tuple[np.ndarray, ...], item: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Start, end and placeholders of the windows of every way to read the words.
+def _literal_runs(words: tuple[np.ndarray, ...], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all runs of ``size`` words; of fewer than ``PHRASE`` words, only those that are whole sentences."""
+    _, _, opens, rows = words
+    starts = np.arange(max(len(rows) - size + 1, 0))
+    keep = rows[starts] == rows[starts + size - 1]
+    if size < PHRASE:
+        keep &= opens[starts] & np.r_[opens, True][starts + size]
+    return starts[keep], starts[keep] + size
+
+
+def _readings(words: tuple[np.ndarray, ...], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Start, end and placeholders of a document's windows for every way to read its words, and 0 or the size of literal windows.
 
     The capitalised first word of a sentence is a name in one reading and an
-    ordinary word in the other, as it is where a copy joins two sentences. An
-    item's first word can also be capitalised only in the copy.
+    ordinary word in the other, as it is where a copy joins two sentences.
+    Literal windows have no placeholders and come in the given sizes.
     """
     _, places, opens, rows = words
-    starts, ends = _template_runs(places, rows)
-    yield starts, ends, places
+    yield *_template_runs(places, rows), places, 0
     opener = opens & (places == NAME)
     plain = np.where(opener, np.uint64(0), places)
     count = np.r_[0, np.cumsum(opener)]
-    more, until = _template_runs(plain, rows)
-    other = count[until] > count[more]
-    if item:
-        other &= np.isin(until, ends)
-    yield more[other], until[other], plain
-    if item:
-        first = np.r_[True, rows[1:] != rows[:-1]][: len(rows)] & (places == 0)
-        raised = np.where(first, NAME, places)
-        starts, until = _template_runs(raised, rows)
-        yield starts, until, raised
+    starts, ends = _template_runs(plain, rows)
+    other = count[ends] > count[starts]
+    yield starts[other], ends[other], plain, 0
+    for size in sizes:
+        yield *_literal_runs(words, size), np.zeros_like(places), size
+
+
+def _item_readings(words: tuple[np.ndarray, ...], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """The same for benchmark items, whose windows end at the same words in all readings.
+
+    An item with too few ordinary words for a template has literal windows; one
+    of fewer than ``WINDOW`` words is a single window. An item's first word can
+    also be capitalised only in the copy.
+    """
+    _, places, _, rows = words
+    if not len(rows):
+        return
+    owners, first, length = np.unique(rows, return_index=True, return_counts=True)
+    _, ends = _template_runs(places, rows)
+    literal = ~np.isin(owners, rows[ends - 1])
+    for size in range(1, WINDOW + 1):
+        starts = np.flatnonzero(np.repeat(literal & (np.minimum(length, WINDOW) == size), length))
+        starts = starts[starts + size <= np.repeat(first + length, length)[starts]]
+        yield starts, starts + size, np.zeros_like(places), size
+        ends = np.r_[ends, starts + size]
+    raised = places.copy()
+    raised[first[places[first] == 0]] = NAME
+    for starts, until, template, _ in [*_readings(words, ()), (*_template_runs(raised, rows), raised, 0)]:
+        keep = np.isin(until, ends)
+        yield starts[keep], until[keep], template, 0
 
 
 def _ragged(flags: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -99,8 +133,11 @@ def _ragged(flags: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[flags][at].view(np.int64)))
 
 
-def _windows(rows: DataFrame, key: str, text: str, wanted=None, item: bool = False) -> DataFrame:
-    """``id``, ``at`` (last word), ``window`` and its placeholder ``values``; with ``wanted``, only windows in that sorted array."""
+def _windows(rows: DataFrame, key: str, text: str, readings=_readings, sizes: Sequence[int] = (), wanted=None) -> DataFrame:
+    """``id``, ``at`` (last word), ``window``, its placeholder ``values`` and ``size`` (0 unless literal).
+
+    With ``wanted``, only windows in that sorted array.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = wanted.value if wanted is not None else None
@@ -111,7 +148,7 @@ def _windows(rows: DataFrame, key: str, text: str, wanted=None, item: bool = Fal
                 own = offsets[start : end + 1]
                 words = template_words(data[own[0] : own[-1]], own - own[0])
                 literal, _, _, row = words
-                for starts, ends, places in _readings(words, item):
+                for starts, ends, places, size in readings(words, sizes):
                     window = span_hashes(np.where(places == 0, literal, places), starts, ends)
                     if known is not None:
                         keep = np.r_[known, np.uint64(0)][np.searchsorted(known, window)] == window
@@ -123,12 +160,13 @@ def _windows(rows: DataFrame, key: str, text: str, wanted=None, item: bool = Fal
                             pa.array(ends - 1 - np.searchsorted(row, owner)),
                             pa.array(window.view(np.int64)),
                             _ragged(places != 0, literal, starts, ends),
+                            pa.array(np.full(len(starts), size, np.int32)),
                         ],
-                        names=["id", "at", "window", "values"],
+                        names=["id", "at", "window", "values", "size"],
                     )
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, text).mapInArrow(build, f"id {kind}, at long, window long, values array<long>")
+    return rows.select(key, text).mapInArrow(build, f"id {kind}, at long, window long, values array<long>, size int")
 
 
 def contaminated_documents(
@@ -139,18 +177,20 @@ def contaminated_documents(
     One row per document and item of which at least ``percent`` percent of the
     template windows stand in the document, counting only alignments whose
     values correspond one to one: key, item, ``n_windows`` and ``share``.
-    Null and empty texts, and items of fewer than five words, match nothing.
+    Items of fewer than five words, or with hardly any but numbers and names, are
+    found by their literal words and values. Null and empty texts match nothing.
     Items with equal templates are all reported.
     """
     spark = docs.sparkSession
-    items = _windows(benchmark, item, text, item=True).persist()
+    items = _windows(benchmark, item, text, _item_readings).persist()
+    sizes = [r["size"] for r in items.where("size > 0").select("size").distinct().collect()]
     wanted = None
     if items.count() <= BROADCAST_WINDOWS:
         hashes = items.select("window").distinct().toPandas()["window"].to_numpy(np.int64)
         wanted = spark.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
     totals = items.groupBy("id").agg(F.count_distinct("at").alias("total")).withColumnRenamed("id", item)
     theirs = items.select(F.col("id").alias(item), F.col("at").alias("item_at"), "window", F.col("values").alias("item_values"))
-    hits = _windows(docs, key, text, wanted).join(theirs.distinct(), "window")
+    hits = _windows(docs, key, text, sizes=sizes, wanted=wanted).join(theirs.distinct(), "window")
     pairs = F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b"))
     aligned = hits.groupBy("id", item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")

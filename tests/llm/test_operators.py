@@ -89,6 +89,14 @@ def test_names_that_open_sentences_can_change(spark):
     assert leaks(spark, docs, [item, joined]) == {(0, 0), (1, 0), (3, 1)}
 
 
+def test_items_of_numbers_and_few_words_are_found(spark):
+    items = ["What is 12 * 35 - 48 / 6?", "What is 2+2?", "Why?", "Please compute the sum of 3, 14, 15, 92, 65, 35, 89 and 79."]
+    docs = [f"Here it is: {item} That was all." for item in items]
+    docs += ["What is 13 * 36 - 49 / 7?", "Nobody knew why he left.", "Please compute the sum of 3 and the rest.", items[3].replace("14", "41").replace("65", "7")]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 1), (3, 3), (7, 3)}
+    assert leaks(spark, ["He left. Why? Nobody knew."], items) == {(0, 2)}
+
+
 def test_segments_match_recursion():
     def best(scores, start, end):
         spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
