@@ -2,8 +2,9 @@
 
 Numbers, names and units become typed placeholders, so a question with other
 values keeps its template. Windows of template words are hash-joined with those
-of the benchmark; along each alignment of a document with an item, the values
-behind the placeholders must then correspond one to one.
+of the benchmark; along each alignment of a document with an item, windows whose
+changed names contradict the more frequent changes are left out. Numbers and
+units may change freely, since equal ones often stand for different things.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetrend.llm.text_hashing import BYTE_CODES, flat_bytes, lower_latin, mix, slices, span_hashes, tokens
@@ -134,7 +135,7 @@ def _ragged(flags: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.
 
 
 def _windows(rows: DataFrame, key: str, text: str, readings=_readings, sizes: Sequence[int] = (), wanted=None) -> DataFrame:
-    """``id``, ``at`` (last word), ``window``, its placeholder ``values`` and ``size`` (0 unless literal).
+    """``id``, ``at`` (last word), ``window``, the ``names`` behind its placeholders and ``size`` (0 unless literal).
 
     With ``wanted``, only windows in that sorted array.
     """
@@ -159,14 +160,30 @@ def _windows(rows: DataFrame, key: str, text: str, readings=_readings, sizes: Se
                             keys.take(pa.array(start + owner)),
                             pa.array(ends - 1 - np.searchsorted(row, owner)),
                             pa.array(window.view(np.int64)),
-                            _ragged(places != 0, literal, starts, ends),
+                            _ragged(places == NAME, literal, starts, ends),
                             pa.array(np.full(len(starts), size, np.int32)),
                         ],
-                        names=["id", "at", "window", "values", "size"],
+                        names=["id", "at", "window", "names", "size"],
                     )
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, text).mapInArrow(build, f"id {kind}, at long, window long, values array<long>, size int")
+    return rows.select(key, text).mapInArrow(build, f"id {kind}, at long, window long, names array<long>, size int")
+
+
+def _agreeing(windows: Column) -> Column:
+    """The windows whose ``changes`` of names are one to one, the most frequent change first."""
+    changes = F.flatten(F.transform(windows, lambda w: w["changes"]))
+    counted = F.transform(
+        F.array_distinct(changes), lambda c: F.struct((-F.size(F.filter(changes, lambda d: d == c))).alias("rank"), c["a"].alias("a"), c["b"].alias("b"))
+    )
+    taken = F.aggregate(
+        F.array_sort(counted),
+        F.filter(counted, lambda c: F.lit(False)),
+        lambda kept, c: F.when(F.exists(kept, lambda k: (k["a"] == c["a"]) | (k["b"] == c["b"])), kept).otherwise(F.concat(kept, F.array(c))),
+    )
+    valid = F.transform(taken, lambda c: F.struct(c["a"].alias("a"), c["b"].alias("b")))
+    kept = F.filter(windows, lambda w: F.size(F.array_except(w["changes"], valid)) == 0)
+    return F.when(F.size(changes) == 0, windows).otherwise(kept)
 
 
 def contaminated_documents(
@@ -175,8 +192,8 @@ def contaminated_documents(
     """Documents that hold benchmark items, also with other numbers, names or units.
 
     One row per document and item of which at least ``percent`` percent of the
-    template windows stand in the document, counting only alignments whose
-    values correspond one to one: key, item, ``n_windows`` and ``share``.
+    template windows stand in the document, without those whose changed names
+    contradict the rest of their alignment: key, item, ``n_windows`` and ``share``.
     Items of fewer than five words, or with hardly any but numbers and names, are
     found by their literal words and values. Null and empty texts match nothing.
     Items with equal templates are all reported.
@@ -189,19 +206,17 @@ def contaminated_documents(
         hashes = items.select("window").distinct().toPandas()["window"].to_numpy(np.int64)
         wanted = spark.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
     totals = items.groupBy("id").agg(F.count_distinct("at").alias("total")).withColumnRenamed("id", item)
-    theirs = items.select(F.col("id").alias(item), F.col("at").alias("item_at"), "window", F.col("values").alias("item_values"))
+    theirs = items.select(F.col("id").alias(item), F.col("at").alias("item_at"), "window", F.col("names").alias("item_names"))
     hits = _windows(docs, key, text, sizes=sizes, wanted=wanted).join(theirs.distinct(), "window")
-    pairs = F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b"))
+    changes = F.filter(F.arrays_zip(F.col("item_names").alias("a"), F.col("names").alias("b")), lambda v: v["a"] != v["b"])
     aligned = hits.groupBy("id", item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set(F.struct("item_at", changes.alias("changes"))).alias("windows")
+    )
+    places = F.transform(_agreeing(F.col("windows")), lambda w: w["item_at"])
+    found = aligned.select("id", item, places.alias("found")).groupBy("id", item).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_windows")
     )
-
-    def distinct(side: str):
-        return F.size(F.array_distinct(F.transform("pairs", lambda v: v[side])))
-
-    consistent = (distinct("a") == F.size("pairs")) & (distinct("b") == F.size("pairs"))
     share = F.col("n_windows") / F.col("total")
-    found = aligned.where(consistent).groupBy("id", item).agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_windows"))
     return found.join(F.broadcast(totals) if wanted else totals, item).select(
         F.col("id").alias(key), item, F.col("n_windows").cast("long").alias("n_windows"), share.alias("share")
     ).where(F.col("share") * 100 >= percent)

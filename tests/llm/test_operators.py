@@ -97,6 +97,16 @@ def test_items_of_numbers_and_few_words_are_found(spark):
     assert leaks(spark, ["He left. Why? Nobody knew."], items) == {(0, 2)}
 
 
+def test_one_altered_value_keeps_the_rest(spark):
+    balls = "A box holds 6 red balls and 6 blue balls, so how many balls are in it?"
+    walk = "In the morning Tom walks to the lake with a dog, and in the evening Tom walks home again while the dog sleeps by the fire."
+    docs = [balls.replace("6 blue", "8 blue"), walk.replace("evening Tom", "evening Anna"), walk.replace("Tom", "Anna")]
+    assert leaks(spark, docs, [balls, walk]) == {(0, 0), (1, 1), (2, 1)}
+    short = "Then Tom sees Tom and Tom hears what Tom says there."
+    mixed = "Then Anna sees Bob and Carl hears what Dora says there."
+    assert leaks(spark, [short.replace("Tom", "Anna"), mixed], [short]) == {(0, 0)}
+
+
 def test_segments_match_recursion():
     def best(scores, start, end):
         spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
