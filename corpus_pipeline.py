@@ -22,8 +22,13 @@ REDACTED = "[secret]"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a recognisable language."""
+    """Drop documents without a letter or without a recognisable language.
+
+    If no document is labelled with a language, all that have a letter stay.
+    """
     model = language.fit_language(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language.label_languages(docs, model)
     return labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 

@@ -118,6 +118,8 @@ class LanguageModel:
     def documents(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Mean language probabilities (documents, languages) over all bytes of each document."""
         sizes = np.diff(offsets)
+        if not self.languages:
+            return np.zeros((len(sizes), 0))
         counts = -(-sizes // SPAN)
         owner = np.repeat(np.arange(len(sizes)), counts)
         start = offsets[:-1][owner] + (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * SPAN
@@ -188,8 +190,9 @@ def fit_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang:
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's mean probability) to every document.
 
-    Null texts and texts without a letter get ``und`` and the score 0; columns
-    named lang_pred or score in the input are replaced.
+    Null texts and texts without a letter get ``und`` and the score 0, as do all
+    texts if the model knows no language; columns named lang_pred or score in
+    the input are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score").withColumn("_letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))

@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dosetrend.llm import decontamination, language, secrets, sharding, toxicity, url_filter, vector_search
 
 
@@ -138,3 +139,10 @@ def test_models_learn_from_labels(spark):
     found = language.label_languages(docs, language.fit_language(docs.where("doc_id < 300")))
     assert found.where((F.col("doc_id") < 900) & (F.col("lang_pred") != F.col("lang"))).count() == 0
     assert {r["lang_pred"] for r in found.where("doc_id >= 900").collect()} == {"und"}
+
+
+def test_documents_without_any_language_label(spark):
+    docs = spark.createDataFrame([(1, "Some text.", None), (2, "12 3", None), (3, None, None)], "doc_id long, text string, lang string")
+    found = language.label_languages(docs, language.fit_language(docs)).collect()
+    assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * 3
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
