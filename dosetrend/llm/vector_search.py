@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_TILE = 2_048
@@ -21,13 +21,14 @@ _EXACT = float(1 << 52)
 _LONG = (1 << 63) - 1
 
 
-def scaled_vectors(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
-    """``id`` and ``vector`` with components floor(scale * x); vectors that are null or hold null or non-finite components are left out."""
+def scaled_vectors(rows: DataFrame, key: str, vector: str, scale: float, *more: Column) -> DataFrame:
+    """``id``, ``vector`` with components floor(scale * x), and ``more`` columns; vectors that are null or hold null or non-finite components are left out."""
     fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x))
     return rows.where(F.col(vector).isNotNull() & fine).select(
         F.col(key).cast("long").alias("id"),
         # floor() of a double gives a long; flooring by remainder keeps even the largest values.
         F.transform(vector, lambda x: (x.cast("double") * scale) - F.pmod(x.cast("double") * scale, F.lit(1.0))).alias("vector"),
+        *more,
     )
 
 
