@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dosetrend.constants import DEFAULT_K, DEFAULT_YEARS, OPPOSED_BELOW
 from dosetrend.operators.correlate import correlation_matrix, label_pairs, pair_correlations
 from dosetrend.operators.series import normalize_share, top_k_series
+from dosetrend.plans.series_store import tables_with_series
 from dosetrend.plans.tables import Tables
 from dosetrend.plans.trend_jobs import area_series, class_series
 from dosetrend.sources.readers import read_correlation_pairs
@@ -41,7 +42,7 @@ def _write_matrix(t: Tables, pairs: DataFrame, row: str, column: str, name: str)
 
 def correlate_opioid_nonopioid(spark: SparkSession, root: str) -> DataFrame:
     """Every opioid national share series against every non-opioid one (written)."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     pairs = pair_correlations(_national_shares(t, "opioid"), _national_shares(t, "nonopioid"), ["item"], ["item"], YEARS)
     return t.persist(pairs, "corr_opioid_nonopioid")
 
@@ -60,7 +61,7 @@ def correlate_nonopioid_nonopioid(spark: SparkSession, root: str) -> DataFrame:
 
 def anticorrelated_opioid_nonopioid(spark: SparkSession, root: str) -> DataFrame:
     """Opioid and non-opioid packages whose shares move strongly against each other (r < -0.89)."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     pairs = pair_correlations(
         _national_shares(t, "opioid"), _national_shares(t, "nonopioid"), ["item"], ["item"], YEARS, below=OPPOSED_BELOW
     )
@@ -87,7 +88,7 @@ def skimmed_nonopioid_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def state_pairs_anticorrelated(spark: SparkSession, root: str) -> DataFrame:
     """All strongly opposed (opioid package, state) x (non-opioid key, state) pairs."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     left = shares(class_series(t, "opioid", "state"))
     right = shares(class_series(t, "nonopioid", "state"))
     return pair_correlations(left, right, ["item", "area"], ["item", "area"], YEARS, below=OPPOSED_BELOW)
@@ -95,7 +96,7 @@ def state_pairs_anticorrelated(spark: SparkSession, root: str) -> DataFrame:
 
 def read_correlation_pairs_back(spark: SparkSession, root: str) -> DataFrame:
     """Write the opioid x non-opioid pairs as tab-ended text lines and read them back typed."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     pairs = pair_correlations(_national_shares(t, "opioid"), _national_shares(t, "nonopioid"), ["item"], ["item"], YEARS)
     path = t.output("corr_opioid_nonopioid_text")
     write_pair_lines(pairs, path, ["left_item", "right_item"])
@@ -107,7 +108,7 @@ def read_correlation_pairs_back(spark: SparkSession, root: str) -> DataFrame:
 
 def corr_sum_state(spark: SparkSession, root: str) -> DataFrame:
     """Each state's opioid total series against each state's non-opioid total series."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     pairs = pair_correlations(shares(area_series(t, "opioid")), shares(area_series(t, "nonopioid")), ["area"], ["area"], YEARS)
     out = t.persist(pairs, "corr_sum_state")
     _write_matrix(t, out, "left_area", "right_area", "corr_sum_state_matrix")
@@ -138,7 +139,7 @@ def _topk_national_pairs(t: Tables) -> DataFrame:
 
 def corr_topk_national(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest opioid national series against the ten largest non-opioid ones."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     out = t.persist(_topk_national_pairs(t), "corr_topk_national")
     _write_matrix(t, out, "left_item", "right_item", "corr_topk_national_matrix")
     return out
@@ -146,7 +147,7 @@ def corr_topk_national(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_matrix_topk_national(spark: SparkSession, root: str) -> DataFrame:
     """Grid of the top-ten national study: a row per opioid package, a column per non-opioid key."""
-    return correlation_matrix(_topk_national_pairs(Tables(spark, root)), "left_item", "right_item")
+    return correlation_matrix(_topk_national_pairs(tables_with_series(spark, root)), "left_item", "right_item")
 
 
 def _state_top_pairs(t: Tables, right_class: str | None) -> DataFrame:
@@ -162,7 +163,7 @@ def _state_top_pairs(t: Tables, right_class: str | None) -> DataFrame:
 
 def corr_topk_state(spark: SparkSession, root: str) -> DataFrame:
     """Ten largest opioid (package, state) series against the ten largest non-opioid ones, labelled."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     out = t.persist(_state_top_pairs(t, "nonopioid"), "corr_topk_state")
     _write_matrix(t, out, "left_label", "right_label", "corr_topk_state_matrix")
     return out
@@ -178,7 +179,7 @@ def corr_topk_state_opioid(spark: SparkSession, root: str) -> DataFrame:
 
 def corr_topk_sum_state(spark: SparkSession, root: str) -> DataFrame:
     """Ten states with most opioid units against ten states with most non-opioid units."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     left = shares(_top(area_series(t, "opioid"), ["area"]))
     right = shares(_top(area_series(t, "nonopioid"), ["area"]))
     out = t.persist(pair_correlations(left, right, ["area"], ["area"], YEARS), "corr_topk_sum_state")

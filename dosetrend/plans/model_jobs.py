@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dosetrend.constants import DEFAULT_YEARS
 from dosetrend.operators.regress import fit_trend, predict_trend, residual_diagnostics, trend_inference
 from dosetrend.operators.series import means_series
+from dosetrend.plans.series_store import tables_with_series
 from dosetrend.plans.tables import Tables
 from dosetrend.plans.trend_jobs import area_series, class_series
 
@@ -44,7 +45,7 @@ def opioid_mean_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_trend_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Goodness of fit and residual diagnostics of both mean trends."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     parts = []
     for cls in ("nonopioid", "opioid"):
         lo, hi = MEAN_WINDOWS[cls]
@@ -55,7 +56,7 @@ def mean_trend_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_trend_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean, fitted value and residual of both mean trends."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     parts = []
     for cls in ("nonopioid", "opioid"):
         lo, hi = MEAN_WINDOWS[cls]

@@ -18,18 +18,23 @@ from dosetrend.sources.readers import (
 )
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Table ``name`` as the newest finished run over ``root`` wrote it, or None.
+def current_folder(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of output ``name`` as the newest finished run over ``root`` wrote it, or None.
 
-    A rerun thereby replaces the table for its readers, who never see a run
+    A rerun thereby replaces the output for its readers, who never see a run
     that is still writing; the files of earlier runs stay until someone
-    expires them.
+    expires them. Text outputs are found in the same way as tables.
     """
     jvm = spark.sparkContext._jvm
     runs = jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, root, name)}/run-*/_SUCCESS")
     found = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(runs)
-    paths = sorted(status.getPath().getParent().toString() for status in found or [])
-    return spark.read.parquet(paths[-1]) if paths else None
+    return max((status.getPath().getParent().toString() for status in found or []), default=None)
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` as the newest finished run over ``root`` wrote it, or None."""
+    path = current_folder(spark, root, name)
+    return spark.read.parquet(path) if path else None
 
 
 class Tables:
@@ -48,6 +53,8 @@ class Tables:
         self.root = root
         self.run_id = f"{time.time_ns():x}-{uuid.uuid4().hex[:8]}"
         self._written: set[str] = set()
+        #: Finished series of each drug class, as far as this run has looked for them.
+        self.series_folders: dict[str, str] = {}
 
     def utilization(self) -> DataFrame:
         return read_utilization(self.spark, table_file(self.root, "utilization"))

@@ -2,9 +2,10 @@
 
 Each job takes the session and a folder of input tables and returns a
 DataFrame. Jobs whose result is a table others use (series, yearly sums,
-area series, shares) write it to the output folder, replacing any earlier
-run, and return it read back. Jobs that only report read their inputs
-lazily, so the whole chain from the raw scan is one optimized plan.
+area series, shares) write it to a new folder of the output, which readers of
+the table then find (``tables.current_table``), and return it read back. The
+``build_trends_*`` jobs start from the raw facts; all others use the finished
+series of ``series_store``, which are built once for the same input files.
 """
 
 from __future__ import annotations
@@ -24,23 +25,27 @@ from dosetrend.operators.series import (
     yearly_means,
 )
 from dosetrend.functions.series import elements
+from dosetrend.plans.series_store import finished_series, tables_with_series
 from dosetrend.plans.tables import Tables
-from dosetrend.plans.trends import build_trends, check_options, class_facts, current_facts, series_from_sums, yearly_sums
+from dosetrend.plans.trends import build_trends, check_options, current_facts, series_from_sums, yearly_sums
 
 YEARS = DEFAULT_YEARS
 
 
-# ---------------------------------------------------------------- lazy inputs
+# ---------------------------------------------------------------- inputs
 
 
 def class_series(t: Tables, drug_type: str, level: str, canonical: bool = False) -> DataFrame:
-    """Lazy dense series of one class and level from the raw facts."""
-    return build_trends(t.utilization(), t.class_list(drug_type), drug_type, level, YEARS, canonical)
+    """Dense series of one class and level; only series with canonical keys are built anew from the raw facts."""
+    check_options(drug_type, level, canonical)
+    if canonical:
+        return build_trends(t.utilization(), t.class_list(drug_type), drug_type, level, YEARS, canonical)
+    return finished_series(t, drug_type, level)
 
 
 def area_series(t: Tables, drug_type: str) -> DataFrame:
-    """Lazy per-state series of all items of a class (``area, values``)."""
-    return dense_series(class_facts(t.utilization(), t.class_list(drug_type), drug_type), ["area"], YEARS)
+    """Per-state series of all items of a class (``area, values``)."""
+    return finished_series(t, drug_type, "area")
 
 
 # ---------------------------------------------------------------- trend builds
@@ -117,7 +122,7 @@ def series_long(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
     """Both classes' national series cut to 1992-2017 for charting."""
-    t = Tables(spark, root)
+    t = tables_with_series(spark, root)
     parts = [
         slice_series(class_series(t, cls, "national"), YEARS, 1992, 2017).select(F.lit(cls).alias("class"), "item", "values")
         for cls in ("opioid", "nonopioid")
