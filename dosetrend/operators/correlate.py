@@ -7,24 +7,19 @@ Two pairing strategies follow from what the caller asks for:
 - **Every pair** (no threshold). The answer has one row per pair, so its
   size is the product of the sides. The smaller side is checkpointed and
   counted; under ``MAX_BROADCAST_SERIES`` it is broadcast and each slice of
-  the larger side is paired with it where it lies, with no shuffle. Above
-  the bound both sides are cut into tiles by a hash of their keys and every
-  tile of one side meets every tile of the other in its own task (an
-  equi-join on the tile pair), so no task holds more than two tiles.
+  the larger side is paired with it where it lies. Above the bound both sides are
+  cut into tiles by a hash of their keys and every tile of one side meets every
+  tile of the other in its own task (an equi-join on the tile pair). Slices and
+  tiles hold ``PAIRS_PER_TASK`` pairs, whatever the sides or the cluster are.
 - **Pairs under a threshold** (``below=t``, ``t < 0``). For standardized
-  series ``a . b < t`` is the same as ``|a + b| < sqrt(2 (1 + t))``. For any
-  unit direction ``u`` that bounds ``|a.u + b.u|`` by the same radius, so
-  after projecting every series on a few orthonormal trend directions and
-  cutting each axis into cells as wide as the radius, a qualifying pair
-  lies in cells at most one apart on every axis. One side keeps its (mirrored)
-  cell, the other looks into its 3**k neighbour cells, and an equi-join on the
-  cell finds every candidate; a three-term test on the projections (Bessel's
-  inequality) drops most candidates and the exact dot product decides the
-  rest. A smaller side under the broadcast bound is sent once, uncopied, and
-  the larger side looks it up. Beyond the bound both sides of a full cell are
-  split, and every part of one meets every part of the other in a task of its
-  own. The answer is exact, and candidates are bounded by geometry rather
-  than by the product of the sides.
+  series ``a . b < t`` is the same as ``|a + b| < sqrt(2 (1 + t))``: one series
+  lies near the mirror image of the other. The smaller side's mirrored series are
+  dealt into cells around pivots taken from the data (``operators.pivots``), and
+  each series of the other side visits the few cells in its reach. An equi-join on
+  the cell finds every candidate, and the exact dot product decides. A smaller side
+  under the broadcast bound is sent once, uncopied. Beyond the bound both
+  sides of a full cell are split, and every part of one meets every part of the
+  other in a task of its own.
 """
 
 from __future__ import annotations
@@ -32,22 +27,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetrend.constants import DEFAULT_YEARS, OPPOSED_BELOW
 from dosetrend.functions.series import add_all, clamp, dot, elements, series_valid
+from dosetrend.operators.pivots import ROUNDING, fit_pivots, with_cells_in_reach, with_own_cell
 from dosetrend.operators.series import series_length
 
 # Standardized series that may be broadcast: each is 27 doubles and a short
 # key, so 250,000 of them stay around 60 MB per executor.
 MAX_BROADCAST_SERIES = 250_000
 
-# Trend directions used by the threshold grid; one side looks into 3**GRID_AXES
-# cells.
-GRID_AXES = 3
+# Pairs that one task scores: a few seconds of work.
+PAIRS_PER_TASK = 50_000_000
 
-# Rows of either side that one grid cell may send to one task before the side
+# Rows of either side that one cell may send to one task before the side
 # is split there.
 ROWS_PER_CELL_TASK = 50_000
 
@@ -74,27 +69,6 @@ def standardize(series: DataFrame, keys: Sequence[str], prefix: str, years: tupl
     return step3.select(*key_cols, F.when(F.col("_ok"), z).alias(prefix + "z"))
 
 
-def trend_directions(n: int, k: int) -> list[list[float]]:
-    """``k`` orthonormal directions over ``n`` positions, all orthogonal to a constant.
-
-    The discrete polynomial trends of degree 1..k (linear, quadratic, ...),
-    found by Gram-Schmidt on powers of the centred position. Standardized
-    series are centred, so they live in the same subspace; smooth yearly
-    series spread widely along these directions, which makes the grid cells
-    selective.
-    """
-    x = [i - (n - 1) / 2.0 for i in range(n)]
-    basis = [[1.0 / math.sqrt(n)] * n]
-    for degree in range(1, min(k, n - 1) + 1):
-        v = [xi**degree for xi in x]
-        for b in basis:
-            c = sum(vi * bi for vi, bi in zip(v, b))
-            v = [vi - c * bi for vi, bi in zip(v, b)]
-        norm = math.sqrt(sum(vi * vi for vi in v))
-        basis.append([vi / norm for vi in v])
-    return basis[1:]
-
-
 def _pairs_out(pairs: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], n: int) -> DataFrame:
     corr = F.when(
         F.col("left_z").isNotNull() & F.col("right_z").isNotNull(),
@@ -107,19 +81,26 @@ def _tile(df: DataFrame, key_cols: Sequence[str], tiles: int, name: str) -> Data
     return df.withColumn(name, F.pmod(F.xxhash64(*key_cols), F.lit(tiles)).cast("int"))
 
 
-def _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, spark) -> DataFrame:
+def plan_tiles(n_small: int, n_big: int, pairs_per_task: int = PAIRS_PER_TASK) -> tuple[int, int]:
+    """Tiles of the small and of the big side, so that a pair of tiles holds at most about ``pairs_per_task`` pairs.
+
+    Tiles are square as far as the small side allows, which copies the least.
+    """
+    side = math.isqrt(pairs_per_task)
+    small = max(1, -(-n_small // side))
+    per_tile = max(1, -(-n_small // small))
+    return small, max(1, -(-n_big * per_tile // pairs_per_task))
+
+
+def _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, pairs_per_task, spark) -> DataFrame:
     """Every (left, right) pair: broadcast the bounded side, else tile both."""
     small, big = (zr, zl) if n_right <= n_left else (zl, zr)
     n_small, n_big = min(n_left, n_right), max(n_left, n_right)
-    cores = spark.sparkContext.defaultParallelism
     if n_small <= max_broadcast_series:
-        slices = max(1, min(n_big, cores))
-        return big.repartition(slices).join(F.broadcast(small), how="cross")
-    # Square-ish tile grid: tiles_big x tiles_small tasks, each pairing one
-    # tile of each side; a side is copied once per tile of the other side.
-    tasks = max(cores * 4, 1)
-    tiles_small = max(1, int(math.sqrt(tasks * n_small / n_big)))
-    tiles_big = max(1, tasks // tiles_small)
+        # No fewer slices than cores, so that small studies use the machine too.
+        slices = max(-(-n_big * n_small // pairs_per_task), spark.sparkContext.defaultParallelism)
+        return big.repartition(max(1, min(n_big, slices))).join(F.broadcast(small), how="cross")
+    tiles_small, tiles_big = plan_tiles(n_small, n_big, pairs_per_task)
     big_keys = [c for c in big.columns if not c.endswith("_z")]
     small_keys = [c for c in small.columns if not c.endswith("_z")]
     big_t = _tile(big, big_keys, tiles_big, "_tb").withColumn(
@@ -131,72 +112,40 @@ def _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, spark) -> DataFram
     return big_t.join(small_t, on=["_tb", "_ts"]).drop("_tb", "_ts")
 
 
-def _project_cells(z: DataFrame, zcol: str, directions, width: float, sign: float, tag: str) -> DataFrame:
-    """Projections ``_<tag>j = sign * z.u_j`` and grid cells ``_gj = floor(_<tag>j / width)``."""
-    n = len(directions[0])
-    projected = z.filter(F.col(zcol).isNotNull()).select(
-        "*", *[add_all([e * F.lit(sign * uj) for e, uj in zip(elements(zcol, n), u)]).alias(f"_{tag}{j}")
-               for j, u in enumerate(directions)]
-    )
-    cells = [F.floor(F.col(f"_{tag}{j}") / F.lit(width)).alias(f"_g{j}") for j in range(len(directions))]
-    return projected.select("*", *cells)
-
-
-def _near_enough(axes: int, width: float) -> Column:
-    """Necessary condition for a pair: the projected distance is under the radius.
-
-    For orthonormal directions ``sum_j ((a + b).u_j)**2 <= |a + b|**2``
-    (Bessel), so a pair with ``|a + b| < radius`` always passes; most other
-    candidates fail this three-term test before the full dot product.
-    """
-    terms = [(F.col(f"_pb{j}") - F.col(f"_ps{j}")) * (F.col(f"_pb{j}") - F.col(f"_ps{j}")) for j in range(axes)]
-    return add_all(terms) < F.lit(width * width)
-
-
-def _neighbour_cells(df: DataFrame, axes: int) -> DataFrame:
-    """Each row copied to the 3**axes cells at most one step away on every axis."""
-    for j in range(axes):
-        g = F.col(f"_g{j}")
-        df = df.withColumn(f"_g{j}", F.explode(F.array(g - 1, g, g + 1)))
-    return df
-
-
-def _pairs_below(zl, zr, n_left, n_right, below, n, max_broadcast_series, axes, rows_per_cell_task, spark) -> DataFrame:
-    """Candidate pairs whose correlation may be under ``below`` (exact superset)."""
-    radius = math.sqrt(max(0.0, 2.0 * (1.0 + below)))
-    # A hair wider than the radius, so rounding in the projections never
-    # moves a qualifying pair two cells apart.
-    width = radius * (1.0 + 1e-9) + 1e-12
-    directions = trend_directions(n, axes)
-    axes = len(directions)
-    cell_cols = [f"_g{j}" for j in range(axes)]
+def opposed_candidates(zl, zr, n_left, n_right, below, max_broadcast_series, rows_per_cell_task, spark) -> DataFrame:
+    """Candidate pairs whose correlation may be under ``below``: all that are, and few others."""
+    reach = math.sqrt(max(0.0, 2.0 * (1.0 + below)))
     left_is_small = n_left <= n_right
     small, big = (zl, zr) if left_is_small else (zr, zl)
     small_z, big_z = ("left_z", "right_z") if left_is_small else ("right_z", "left_z")
-    big_c = _project_cells(big, big_z, directions, width, 1.0, "pb")
-    small_c = _project_cells(small, small_z, directions, width, -1.0, "ps")
-    projections = [f"_pb{j}" for j in range(axes)] + [f"_ps{j}" for j in range(axes)]
+    columns = [*zl.columns, *zr.columns]
+    pivots = fit_pivots(small, small_z, -1.0, [c for c in small.columns if c != small_z])
+    if not len(pivots):
+        return zl.join(zr, F.lit(False))
+    members = with_own_cell(small, small_z, -1.0, pivots)
+    radii = {row["cell"]: row["radius"] for row in members.groupBy("cell").agg(F.max("distance").alias("radius")).collect()}
+    near = F.abs(F.col("pivot_distance") - F.col("distance")) < F.lit(reach + ROUNDING)
     if min(n_left, n_right) <= max_broadcast_series:
         # Spread the larger side over the cores first: a checkpointed table of
         # series may sit in a few partitions, and the pair work is per row.
         slices = max(1, min(max(n_left, n_right), spark.sparkContext.defaultParallelism))
-        joined = _neighbour_cells(big_c.repartition(slices), axes).join(F.broadcast(small_c), on=cell_cols)
-        return joined.filter(_near_enough(axes, width)).drop(*cell_cols, *projections)
-    small_c = _neighbour_cells(small_c, axes)
+        visitors = with_cells_in_reach(big.repartition(slices), big_z, pivots, radii, reach)
+        return visitors.join(F.broadcast(members), on="cell").where(near).select(*columns)
+    visitors = with_cells_in_reach(big, big_z, pivots, radii, reach)
 
     def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*cell_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_cell_task)).alias(name))
+        return side.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_cell_task)).alias(name))
 
     def split(side: DataFrame, own: str, other: str) -> DataFrame:
         keys = [c for c in side.columns if c.startswith(("left_", "right_")) and not c.endswith("_z")]
-        placed = side.join(cuts, on=cell_cols).withColumn(own, F.pmod(F.xxhash64(*keys), F.col(own)))
+        placed = side.join(cuts, on="cell").withColumn(own, F.pmod(F.xxhash64(*keys), F.col(own)))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
 
-    cuts = parts(big_c, "_cut_big").join(parts(small_c, "_cut_small"), on=cell_cols)
-    joined = split(big_c, "_cut_big", "_cut_small").join(
-        split(small_c, "_cut_small", "_cut_big"), on=[*cell_cols, "_cut_big", "_cut_small"]
+    cuts = parts(visitors, "_cut_big").join(parts(members, "_cut_small"), on="cell")
+    joined = split(visitors, "_cut_big", "_cut_small").join(
+        split(members, "_cut_small", "_cut_big"), on=["cell", "_cut_big", "_cut_small"]
     )
-    return joined.filter(_near_enough(axes, width)).drop(*cell_cols, "_cut_big", "_cut_small", *projections)
+    return joined.where(near).select(*columns)
 
 
 def pair_correlations(
@@ -208,8 +157,8 @@ def pair_correlations(
     values: str = "values",
     below: float | None = None,
     max_broadcast_series: int = MAX_BROADCAST_SERIES,
-    grid_axes: int = GRID_AXES,
     rows_per_cell_task: int = ROWS_PER_CELL_TASK,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Pearson ``corr`` for every (left row, right row) pair.
 
@@ -218,7 +167,7 @@ def pair_correlations(
     ``corr`` is NULL when either series holds a NULL or non-finite value or
     is constant, and is clamped to [-1, 1]. With ``below`` only pairs whose
     ``corr`` is strictly under it are returned (NULL never qualifies); a
-    negative ``below`` is answered by the exact grid join described above.
+    negative ``below`` is answered by the exact join on cells described above.
     Series of another length than ``years`` would never pair (their
     standardized form is NULL).
     """
@@ -235,11 +184,9 @@ def pair_correlations(
     if below is not None and below <= -1:
         pairs = zl.join(zr, F.lit(False))  # no correlation is under -1
     elif below is not None and below < 0:
-        pairs = _pairs_below(
-            zl, zr, n_left, n_right, below, n, max_broadcast_series, grid_axes, rows_per_cell_task, spark
-        )
+        pairs = opposed_candidates(zl, zr, n_left, n_right, below, max_broadcast_series, rows_per_cell_task, spark)
     else:
-        pairs = _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, spark)
+        pairs = _all_pairs(zl, zr, n_left, n_right, max_broadcast_series, pairs_per_task, spark)
     out = _pairs_out(pairs, left_keys, right_keys, n)
     if below is not None:
         out = out.filter(F.col("corr") < F.lit(below))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from dosetrend.functions.stats import t_quantile, t_two_sided_p
-from dosetrend.operators.correlate import correlation_matrix, label_pairs, pair_correlations
+from dosetrend.operators.correlate import PAIRS_PER_TASK, correlation_matrix, label_pairs, opposed_candidates, pair_correlations, plan_tiles, standardize
 from dosetrend.operators.regress import fit_trend, predict_trend, residual_diagnostics, trend_inference
 
 YEARS = (1992, 2018)
@@ -97,7 +97,7 @@ def opposed_series(rng, n_rows, prefix):
 
 @pytest.mark.parametrize("below", [-0.89, -0.5, -0.995])
 @pytest.mark.parametrize("max_broadcast,rows_per_cell", [(250_000, 50_000), (0, 1), (0, 7)])
-def test_threshold_grid_matches_brute_force(spark, below, max_broadcast, rows_per_cell):
+def test_threshold_join_matches_brute_force(spark, below, max_broadcast, rows_per_cell):
     rng = random.Random(11)
     left, right = opposed_series(rng, 60, "L"), opposed_series(rng, 25, "R")
     want = set()
@@ -116,8 +116,38 @@ def test_threshold_grid_matches_brute_force(spark, below, max_broadcast, rows_pe
     assert len(want) >= 5
 
 
+def test_few_pairs_become_candidates(spark):
+    rng = random.Random(21)
+    shapes = [[rng.gauss(0, 1) for _ in range(N)] for _ in range(40)]
+
+    def series(shape):
+        size = rng.choice((-3, 3))
+        return [size * x + rng.gauss(0, 0.2) for x in shape]
+
+    def rows(count, prefix):
+        return [(f"{prefix}{i}", series(shapes[i % 40])) for i in range(count)]
+
+    left, right = rows(400, "L"), rows(300, "R")
+    zl = standardize(frame(spark, left), ["item"], "left_", YEARS, "values").checkpoint()
+    zr = standardize(frame(spark, right), ["item"], "right_", YEARS, "values").checkpoint()
+    candidates = {(r.left_item, r.right_item) for r in opposed_candidates(zl, zr, 400, 300, -0.89, 1_000, 1_000, spark).collect()}
+    a, b = (np.array([v for _, v in side]) for side in (left, right))
+    opposed = {(left[i][0], right[j][0]) for i, j in np.argwhere(np.corrcoef(a, b)[:400, 400:] < -0.89)}
+    assert opposed and opposed <= candidates
+    assert len(candidates) < 0.1 * 400 * 300
+
+
+def test_tasks_keep_their_size_when_both_sides_double():
+    for n_small, n_big in ((10, 10), (300_000, 300_000), (300_000, 5_000_000), (1_000_000, 4_000_000)):
+        for times in (1, 2, 4):
+            small, big = plan_tiles(n_small * times, n_big * times)
+            pairs = n_small * n_big * times**2 / (small * big)
+            assert pairs <= 1.01 * PAIRS_PER_TASK
+            assert pairs >= 0.4 * PAIRS_PER_TASK or small * big == 1
+
+
 @pytest.mark.parametrize("max_broadcast", [250_000, 0])
-def test_threshold_grid_self_pairs(spark, max_broadcast):
+def test_threshold_join_self_pairs(spark, max_broadcast):
     rows = opposed_series(random.Random(3), 50, "S")
     want = set()
     for a, av in rows:
