@@ -4,19 +4,19 @@ A series table passes its year range alongside, so the length ``n`` is known
 when the plan is built. The expressions below are unrolled over the
 positions (``v[0] + v[1] + ...``) instead of using higher-order array
 functions: unrolled arithmetic stays inside whole-stage code generation,
-which matters on the all-pairs correlation path.
+which matters on the all-pairs correlation path. They are written as SQL text
+with ``#`` for the position and parsed once; building the same tree
+from hundreds of column objects takes seconds per query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dosetrend.functions.parsing import is_finite
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,38 +38,54 @@ def add_all(terms: Sequence[Column]) -> Column:
     return reduce(lambda acc, t: acc + t, terms[1:], terms[0]) if terms else F.lit(0.0)
 
 
-def series_total(values: Column | str, n: int) -> Column:
-    """Sum of the ``n`` values from first to last; NULL or NaN propagate."""
-    return add_all(elements(values, n))
+def quoted(name: str) -> str:
+    """A column name as it stands in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def series_share(values: Column | str, total: Column | str, n: int) -> Column:
-    """Each value as ``value / total * 100``; every value NULL when total is 0."""
-    t = _col(total)
-    return F.array(*[F.try_divide(e, t) * F.lit(100.0) for e in elements(values, n)])
+def number(x: float) -> str:
+    """A double as it stands in SQL text."""
+    return f"({float(x)!r}D)"
 
 
-def series_all_finite(values: Column | str, n: int) -> Column:
-    """True when all ``n`` values are present and finite."""
-    v = _col(values)
-    checks = [is_finite(e) for e in elements(v, n)]
-    return v.isNotNull() & (F.size(v) == n) & reduce(lambda a, b: a & b, checks)
+def sum_of(term: str, positions: Iterable[int]) -> str:
+    """SQL text: the term, with ``#`` as the position, added from first to last."""
+    return "(" + (" + ".join(term.replace("#", str(i)) for i in positions) or "0.0D") + ")"
+
+
+def array_of(term: str, positions: Iterable[int]) -> Column:
+    """An array of the term's values, with ``#`` as the position."""
+    return F.expr("array(" + ", ".join(term.replace("#", str(i)) for i in positions) + ")")
+
+
+def series_total(values: str, n: int) -> Column:
+    """Sum of the ``n`` values from first to last; NULL or NaN propagate."""
+    return F.expr(sum_of(f"get({quoted(values)}, #)", range(n)))
+
+
+def series_share(values: str, total: str, n: int) -> Column:
+    """Each value as ``value / total * 100``; every value NULL when total is 0."""
+    return array_of(f"try_divide(get({quoted(values)}, #), {quoted(total)}) * 100.0D", range(n))
 
 
-def series_constant(values: Column | str, n: int) -> Column:
-    """True when all ``n`` values are equal (callers guard against NULLs)."""
-    es = elements(values, n)
-    return F.greatest(*es) == F.least(*es) if n > 1 else F.lit(True)
+def series_sums(values: str, n: int) -> Column:
+    """Aggregate: the sum of each position's values over all series of a group."""
+    return array_of(f"sum(get({quoted(values)}, #))", range(n))
 
 
-def series_valid(values: Column | str, n: int) -> Column:
-    """True when a series can be correlated: all values finite and not all equal."""
-    return series_all_finite(values, n) & ~series_constant(values, n)
+def series_valid(values: str, n: int) -> Column:
+    """True when a series can be correlated: ``n`` values, all finite and not all equal."""
+    v = f"get({quoted(values)}, #)"
+    finite = f"({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) <> double('Infinity'))"
+    each = ", ".join(v.replace("#", str(i)) for i in range(n))
+    varied = f"greatest({each}) <> least({each})" if n > 1 else "false"
+    every = " AND ".join(finite.replace("#", str(i)) for i in range(n))
+    return F.expr(f"{quoted(values)} IS NOT NULL AND size({quoted(values)}) = {n} AND {every} AND {varied}")
 
 
-def dot(a: Column | str, b: Column | str, n: int) -> Column:
+def dot(a: str, b: str, n: int) -> Column:
     """Dot product of two series over positions 0..n-1."""
-    return add_all([x * y for x, y in zip(elements(a, n), elements(b, n))])
+    return F.expr(sum_of(f"get({quoted(a)}, #) * get({quoted(b)}, #)", range(n)))
 
 
 def clamp(x: Column, lo: float, hi: float) -> Column:

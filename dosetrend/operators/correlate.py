@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetrend.constants import DEFAULT_YEARS, OPPOSED_BELOW
-from dosetrend.functions.series import add_all, clamp, dot, elements, series_valid
+from dosetrend.functions.series import array_of, clamp, dot, series_total, series_valid
 from dosetrend.operators.pivots import ROUNDING, fit_pivots, with_cells_in_reach, with_own_cell
 from dosetrend.operators.series import series_length
 
@@ -59,14 +59,11 @@ def standardize(series: DataFrame, keys: Sequence[str], prefix: str, years: tupl
     n = series_length(years)
     renamed = [F.col(k).alias(prefix + k) for k in keys]
     key_cols = [prefix + k for k in keys]
-    step1 = series.select(
-        *renamed, F.col(values).alias("_v"), series_valid(values, n).alias("_ok"),
-        (add_all(elements(values, n)) / F.lit(float(n))).alias("_mean"),
-    )
-    step2 = step1.select(*key_cols, "_ok", F.array(*[e - F.col("_mean") for e in elements("_v", n)]).alias("_c"))
-    step3 = step2.select(*key_cols, "_ok", "_c", F.sqrt(add_all([e * e for e in elements("_c", n)])).alias("_norm"))
-    z = F.array(*[e / F.col("_norm") for e in elements("_c", n)])
-    return step3.select(*key_cols, F.when(F.col("_ok"), z).alias(prefix + "z"))
+    mean = (series_total(values, n) / F.lit(float(n))).alias("_mean")
+    step1 = series.select(*renamed, F.col(values).alias("_v"), series_valid(values, n).alias("_ok"), mean)
+    step2 = step1.select(*key_cols, "_ok", array_of("get(_v, #) - _mean", range(n)).alias("_c"))
+    step3 = step2.select(*key_cols, "_ok", "_c", F.sqrt(dot("_c", "_c", n)).alias("_norm"))
+    return step3.select(*key_cols, F.when(F.col("_ok"), array_of("get(_c, #) / _norm", range(n))).alias(prefix + "z"))
 
 
 def _pairs_out(pairs: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], n: int) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetrend.functions.series import add_all, dot, elements
+from dosetrend.functions.series import number, quoted, sum_of
 
 # Series that the pivots are fitted on, and the largest number of pivots.
 SAMPLE_SERIES = 2_000
@@ -50,14 +50,10 @@ def fit_pivots(series: DataFrame, z: str, sign: float, order: list[str]) -> np.n
 
 def _distances(z: str, sign: float, pivots: np.ndarray) -> Column:
     """Distance of ``sign * z`` (of length 1) to every pivot, as an array in the pivots' order."""
-    n = pivots.shape[1]
-    table = F.from_json(F.lit(json.dumps(pivots.tolist())), "array<array<double>>")
-
-    def distance(pivot: Column) -> Column:
-        square = add_all([p * p for p in elements(pivot, n)]) + 1.0 - F.lit(2.0 * sign) * dot(z, pivot, n)
-        return F.sqrt(F.greatest(square, F.lit(0.0)))
-
-    return F.transform(table, distance)
+    positions = range(pivots.shape[1])
+    table = f"from_json('{json.dumps(pivots.tolist())}', 'array<array<double>>')"
+    square = f"1.0D + {sum_of('get(p, #) * get(p, #)', positions)} - {number(2 * sign)} * {sum_of(f'get({quoted(z)}, #) * get(p, #)', positions)}"
+    return F.expr(f"transform({table}, p -> sqrt(greatest({square}, 0.0D)))")
 
 
 def with_own_cell(series: DataFrame, z: str, sign: float, pivots: np.ndarray) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetrend.functions.series import add_all, at, year_positions
+from dosetrend.functions.series import array_of, at, dot, number, quoted, series_total, sum_of, year_positions
 from dosetrend.functions.stats import t_quantile, t_two_sided_p_col
 
 
@@ -56,22 +56,20 @@ def fit_trend(
             *keys, values, n_col, _null().alias("slope"), _null().alias("intercept"), _null().alias("r2"),
             _null().alias("ssr"), F.lit(None).cast("array<double>").alias("e"),
         )
-    ys = [at(values, p) for p in w.pos]
-    ybar = add_all(ys) / F.lit(float(w.n))
-    slope = add_all([F.lit(x - w.xbar) * (y - ybar) for x, y in zip(w.xs, ys)]) / F.lit(w.sxx)
-    fitted = series.select(
-        *keys, values, n_col, slope.alias("slope"), (ybar - slope * F.lit(w.xbar)).alias("intercept"),
-        add_all([(y - ybar) * (y - ybar) for y in ys]).alias("_sst"),
-        (F.greatest(*ys) == F.least(*ys)).alias("_const"),
-    )
-    residuals = [y - (F.col("intercept") + F.col("slope") * F.lit(float(x))) for x, y in zip(w.xs, ys)]
-    ssr = F.when(F.col("_const"), F.lit(0.0)).otherwise(add_all([e * e for e in residuals]))
-    return fitted.select(
-        *keys, values, "n", "slope", "intercept",
-        F.when(~F.col("_const"), F.lit(1.0) - ssr / F.col("_sst")).alias("r2"),
-        ssr.alias("ssr"),
-        F.array(*residuals).alias("e"),
-    )
+    y = f"get({quoted(values)}, #)"
+    each = ", ".join(y.replace("#", str(p)) for p in w.pos)
+    centred = series.select(*keys, values, n_col, F.expr(f"{sum_of(y, w.pos)} / {number(w.n)}").alias("_mean"), F.expr(f"greatest({each}) = least({each})").alias("_const"))
+    # With x the distance of a position's year from the mean year.
+    x = f"(# - {number(w.xbar - years[0])})"
+    fitted = centred.select(
+        "*",
+        F.expr(f"{sum_of(f'{x} * ({y} - _mean)', w.pos)} / {number(w.sxx)}").alias("slope"),
+        F.expr(sum_of(f"({y} - _mean) * ({y} - _mean)", w.pos)).alias("_sst"),
+    ).withColumn("intercept", F.expr(f"_mean - slope * {number(w.xbar)}"))
+    residuals = fitted.withColumn("e", array_of(f"{y} - (intercept + slope * (# + {number(years[0])}))", w.pos))
+    with_ssr = residuals.withColumn("ssr", F.when(F.col("_const"), F.lit(0.0)).otherwise(dot("e", "e", w.n)))
+    r2 = F.when(~F.col("_const"), F.lit(1.0) - F.col("ssr") / F.col("_sst")).alias("r2")
+    return with_ssr.select(*keys, values, "n", "slope", "intercept", r2, "ssr", "e")
 
 
 def trend_inference(fit: DataFrame, years: tuple[int, int], lo: int, hi: int) -> DataFrame:
@@ -91,7 +89,7 @@ def trend_inference(fit: DataFrame, years: tuple[int, int], lo: int, hi: int) ->
     s2 = F.col("ssr") / F.lit(float(dfree))
     slope_se = F.sqrt(s2 / F.lit(w.sxx))
     intercept_se = F.sqrt(s2 * F.lit(1.0 / w.n + w.xbar**2 / w.sxx))
-    defined = (F.col("ssr") > F.lit(0.0)) & (F.col("r2") < F.lit(1.0))  # else only rounding is left of SSR
+    defined = (F.col("ssr") != F.lit(0.0)) & (F.col("r2") != F.lit(1.0))  # else only rounding is left of SSR; NaN stays NaN
     t = F.when(defined, F.col("slope") / F.col("slope_se"))
     return (
         fit.withColumn("slope_se", slope_se)
@@ -115,25 +113,21 @@ def residual_diagnostics(fit: DataFrame, n: int) -> DataFrame:
         return fit.withColumns(
             {c: _null() for c in ("log_likelihood", "aic", "bic", "durbin_watson", "skew", "kurtosis", "jarque_bera")}
         )
-    es = [at("e", i) for i in range(n)]
     ssr = F.col("ssr")
     positive = ssr > F.lit(0.0)
     ll = F.when(positive, F.lit(-n / 2.0) * (F.lit(math.log(2 * math.pi)) + F.log(ssr / F.lit(float(n))) + F.lit(1.0)))
-    dw_num = add_all([(es[i] - es[i - 1]) * (es[i] - es[i - 1]) for i in range(1, n)]) if n > 1 else F.lit(0.0)
-    ebar = add_all(es) / F.lit(float(n))
-    centred = [e - F.col("_ebar") for e in es]
-    m2 = add_all([c * c for c in centred]) / F.lit(float(n))
-    m3 = add_all([c * c * c for c in centred]) / F.lit(float(n))
-    m4 = add_all([c * c * c * c for c in centred]) / F.lit(float(n))
+    step = "(get(e, # + 1) - get(e, #))"
+
+    def moment(power: int) -> Column:
+        return F.expr(f"{sum_of(' * '.join(['(get(e, #) - _ebar)'] * power), range(n))} / {number(n)}")
+
     out = (
         fit.withColumn("log_likelihood", ll)
         .withColumn("aic", F.lit(-2.0) * F.col("log_likelihood") + F.lit(4.0))
         .withColumn("bic", F.lit(-2.0) * F.col("log_likelihood") + F.lit(2.0 * math.log(n)))
-        .withColumn("durbin_watson", F.when(positive, dw_num / ssr))
-        .withColumn("_ebar", ebar)
-        .withColumn("_m2", m2)
-        .withColumn("_m3", m3)
-        .withColumn("_m4", m4)
+        .withColumn("durbin_watson", F.when(positive, F.expr(sum_of(f"{step} * {step}", range(n - 1))) / ssr))
+        .withColumn("_ebar", series_total("e", n) / F.lit(float(n)))
+        .withColumns({f"_m{power}": moment(power) for power in (2, 3, 4)})
     )
     has_spread = F.col("_m2") > F.lit(0.0)
     out = (

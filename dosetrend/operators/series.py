@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetrend.constants import DEFAULT_K, DEFAULT_YEARS, NATIONAL_AREA
-from dosetrend.functions.series import elements, series_share, series_total, slice_years
+from dosetrend.functions.series import array_of, quoted, series_share, series_sums, series_total, slice_years
 
 
 def series_length(years: tuple[int, int]) -> int:
@@ -41,11 +41,8 @@ def dense_series(
     array. NaN propagates into its year.
     """
     first, last = years
-    cells = [
-        F.coalesce(F.sum(F.when(F.col(year) == F.lit(y), F.col(value))), F.lit(0.0))
-        for y in range(first, last + 1)
-    ]
-    return long.groupBy(*keys).agg(F.array(*cells).alias(values))
+    cells = array_of(f"coalesce(sum(CASE WHEN {quoted(year)} = # THEN {quoted(value)} END), 0.0D)", range(first, last + 1))
+    return long.groupBy(*keys).agg(cells.alias(values))
 
 
 def unpivot_series(
@@ -75,10 +72,10 @@ def collapse_series(
     shuffle than any other.
     """
     n = series_length(years)
-    sums = [F.sum(e) for e in elements(values, n)]
+    sums = series_sums(values, n).alias(values)
     if by:
-        return series.groupBy(*by).agg(F.array(*sums).alias(values))
-    total = series.agg(F.count(F.lit(1)).alias("_n"), F.array(*sums).alias(values))
+        return series.groupBy(*by).agg(sums)
+    total = series.agg(F.count(F.lit(1)).alias("_n"), sums)
     return total.filter(F.col("_n") > 0).select(F.lit(NATIONAL_AREA).alias("area"), values)
 
 
@@ -136,7 +133,7 @@ def yearly_means(series: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, valu
     n = series_length(years)
     agg = series.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.array(*[F.sum(e) for e in elements(values, n)]).alias("_sums"),
+        series_sums(values, n).alias("_sums"),
     )
     rows = agg.filter(F.col("_n") > 0).select("_n", F.posexplode("_sums").alias("_pos", "_sum"))
     return rows.select(
@@ -150,6 +147,6 @@ def means_series(series: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, valu
     n = series_length(years)
     agg = series.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.array(*[F.sum(e) for e in elements(values, n)]).alias("_sums"),
+        series_sums(values, n).alias("_sums"),
     )
     return agg.filter(F.col("_n") > 0).select(F.transform("_sums", lambda s: s / F.col("_n")).alias(values))

@@ -40,9 +40,3 @@ def latest_versions(
     version = F.struct(*[F.col(c) for c in order])
     best = df.groupBy(*key).agg(F.max_by(row, version).alias("_v"))
     return best.select(*[F.col(c) if c in key else F.col("_v." + c).alias(c) for c in columns])
-
-
-def replace_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``current`` with the rows of ``updates`` replacing those of equal key."""
-    kept = current.join(updates.select(*key), on=list(key), how="left_anti")
-    return kept.unionByName(updates.select(*current.columns))

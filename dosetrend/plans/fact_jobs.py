@@ -17,7 +17,6 @@ from dosetrend.functions.keys import (
     directory_key,
     segment_key,
 )
-from dosetrend.operators import snapshots
 from dosetrend.operators.aggregate import rank_ascending, state_year_units, units_per_population_change, yearly_totals as sum_per_year
 from dosetrend.operators.catalog import broadcast_if_bounded, class_keys as merged_class_keys
 from dosetrend.operators.clean import classify_facts, clean_facts, rejected_facts, valid_facts
@@ -65,17 +64,12 @@ def quarantine_utilization(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_utilization(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the facts into the current fact table: one row per fact key, latest load wins.
+    """Write the current fact table: one row per fact key, the latest load wins.
 
-    This run rewrites only the parts of the table whose years the input
-    holds. Merging by maximum makes a rerun produce the same rows again.
+    A rerun writes the same rows to a new folder, which readers then find.
     """
     t = Tables(spark, root)
-    table = t.lasting_output("current_facts_by_year")
-    updates = t.utilization().select(*FACT_COLUMNS)
-    snapshots.commit_parts(spark, table, snapshots.next_version(spark, table), updates, "year", latest_versions)
-    current = snapshots.read_parts(spark, table)
-    return current if current is not None else updates
+    return t.persist(latest_versions(t.utilization().select(*FACT_COLUMNS)), "current_facts")
 
 
 # ---------------------------------------------------------------- side tables

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dosetrend.constants import DEFAULT_YEARS
 from dosetrend.functions.keys import package_key, segment_key
-from dosetrend.functions.series import elements
+from dosetrend.functions.series import series_sums
 from dosetrend.operators.catalog import filter_by_catalog
 from dosetrend.operators.clean import clean_facts
 from dosetrend.operators.series import dense_series, series_length
@@ -55,7 +55,7 @@ def tagged_facts(raw: DataFrame, class_lists: dict[str, DataFrame]) -> DataFrame
 
 def _rolled_up(state: DataFrame) -> DataFrame:
     """State series of one class with those per package (``national``) and per state (``area``) added."""
-    sums = F.array(*[F.sum(v) for v in elements("values", series_length(DEFAULT_YEARS))]).alias("values")
+    sums = series_sums("values", series_length(DEFAULT_YEARS)).alias("values")
     level = F.when(F.grouping("area") == 1, "national").otherwise("area").alias("level")
     rolled = state.groupingSets([["item"], ["area"]], "item", "area").agg(sums, level)
     return state.select("item", "area", "values", F.lit("state").alias("level")).unionByName(rolled)

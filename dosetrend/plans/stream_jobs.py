@@ -1,9 +1,8 @@
 """Streaming jobs over a folder of input tables, run until the input is drained.
 
-Each job starts its stream with an ``availableNow`` trigger: it processes
-every fact file present, in as many micro-batches as the source makes, and
-stops. The checkpoint and target table live in the output folder, so a
-second run resumes where the first stopped and processes only new files.
+Each job takes every fact file that it has not seen yet, in as many micro-batches
+as the source makes, and stops. Its table keeps the progress, so a second run
+goes on where the first stopped and takes only new files.
 """
 
 from __future__ import annotations
@@ -11,60 +10,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrend.plans.tables import Tables
-from dosetrend.sources.schemas import FACT_SCHEMA
+from dosetrend.sources.readers import table_file
 from dosetrend.streaming.jobs import (
+    land_versions,
     read_current_facts,
-    read_table,
+    read_opioid_series,
+    read_yearly_totals,
     running_opioid_series,
     running_yearly_totals,
-    upsert_current_facts,
 )
 
 
-def arriving_fact_files(root: str) -> str:
-    """Glob of the fact files of a tables folder: ``utilization*.parquet``.
-
-    A file stream needs a folder or a glob; new delivery files dropped beside
-    the first one (``utilization_2020.parquet``, ...) are picked up as they
-    arrive.
-    """
-    return f"{root.rstrip('/')}/utilization*.parquet"
-
-
-def _drain(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def _result(spark: SparkSession, table: str, empty_schema: str) -> DataFrame:
-    out = read_table(spark, table)
-    return out if out is not None else spark.createDataFrame([], empty_schema)
+def fact_files(root: str) -> str:
+    """The fact table that batch jobs read, as a pattern: a file stream takes a single file only that way."""
+    path = table_file(root, "utilization")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_ingest_utilization(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the fact files into the current fact table (one row per fact key, latest wins)."""
-    t = Tables(spark, root)
-    table = t.lasting_output("stream_facts_by_year")
-    _drain(upsert_current_facts(spark, arriving_fact_files(root), table, t.lasting_output("stream_facts_by_year_checkpoint")))
-    current = read_current_facts(spark, table)
-    return current if current is not None else spark.createDataFrame([], FACT_SCHEMA)
+    """Stream the fact files into the fact table and return its current rows (one per fact key, latest wins)."""
+    table = Tables(spark, root).lasting_output("fact_versions")
+    land_versions(spark, fact_files(root), table).awaitTermination()
+    return read_current_facts(spark, table)
 
 
 def stream_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the fact files into running yearly totals of unsuppressed units."""
-    t = Tables(spark, root)
-    table = t.lasting_output("stream_yearly_totals")
-    _drain(running_yearly_totals(spark, arriving_fact_files(root), table, t.lasting_output("stream_yearly_totals_checkpoint")))
-    return _result(spark, table, "year int, units double")
+    table = Tables(spark, root).lasting_output("running_yearly_totals")
+    running_yearly_totals(spark, fact_files(root), table).awaitTermination()
+    return read_yearly_totals(spark, table)
 
 
 def stream_trends_opioid_national(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the fact files into the national opioid series, upserted by package."""
+    """Stream the fact files into the national opioid series."""
     t = Tables(spark, root)
-    table = t.lasting_output("stream_trend_opioid_national")
-    query = running_opioid_series(
-        spark, arriving_fact_files(root), t.opioid_catalog(), table, t.lasting_output("stream_trend_opioid_national_checkpoint")
-    )
-    _drain(query)
-    return _result(spark, table, "item string, values array<double>")
+    table = t.lasting_output("running_opioid_series")
+    running_opioid_series(spark, fact_files(root), t.opioid_catalog(), table).awaitTermination()
+    return read_opioid_series(spark, table)

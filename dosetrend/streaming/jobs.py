@@ -1,37 +1,40 @@
 """Structured Streaming jobs that keep tables current while fact files arrive.
 
-All three jobs read the fact files as a file stream with the declared fact
-schema, record their progress in a checkpoint folder, and write through
-``foreachBatch`` into an upsert table (``operators.snapshots``):
-
-- the streaming engine logs each micro-batch's files before running it and
-  replays the same files under the same batch id after a failure;
-- every batch writes snapshot ``v=<batch id>`` from the newest committed
-  rows below it (for facts, only the parts of the years it touches), so a replayed batch rewrites the same snapshot and
-  nothing is applied twice;
-- the merges are "latest version wins" (a maximum, which is idempotent) or
-  "replace rows by key" with values the state store already accumulated.
-
-A stopped job restarts from its checkpoint with no loss and no double count.
+Every job reads the fact files as a file stream with the declared schema and only
+ever appends to its table; readers merge what was appended:
+
+- ``land_versions`` appends every version of every fact. The newest one is
+  picked on read, so rows may arrive in any order.
+- ``run_sums`` appends the partial sums of each micro-batch. Partial sums add
+  up on read, so no file is read twice and nothing has to be rewritten.
+
+A job's progress lies in the table's own folder (``_progress``). A stopped job
+goes on from there, also in another session; a table and its progress
+cannot come apart. A batch that is replayed after a failure appends its sums again
+under the same number, and readers take one copy of each batch. Files are taken
+once, by their path; a corrected file needs a name of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dosetrend.constants import DEFAULT_YEARS, FACT_KEY
-from dosetrend.operators import snapshots
+from dosetrend.constants import DEFAULT_YEARS
+from dosetrend.functions.parsing import FOUR_DIGITS
 from dosetrend.operators.aggregate import yearly_totals
 from dosetrend.operators.catalog import fact_key, filter_by_catalog, opioid_keys
 from dosetrend.operators.clean import clean_facts, project_usage
-from dosetrend.operators.series import dense_series
-from dosetrend.operators.versions import latest_versions, replace_by_key
+from dosetrend.operators.series import collapse_series, dense_series
+from dosetrend.operators.versions import latest_versions
 from dosetrend.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 
+BATCH_FIELDS = "batch long, attempt long"
+
 
 def fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Fact parquet files under ``path`` as a stream, with the declared schema."""
@@ -41,115 +44,72 @@ def fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, merge_batch, checkpoint: str, output_mode: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
-    writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def merge_latest_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, key: Sequence[str] = FACT_KEY) -> None:
-    """Merge one batch of fact rows into the current-fact table, rewriting only the parts of its years."""
-    snapshots.commit_parts(spark, table, batch_id, batch.select(*FACT_COLUMNS), "year", lambda rows: latest_versions(rows, key))
-
-
-def replace_rows_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, key: Sequence[str]) -> str:
-    """Replace the rows of ``batch`` by key in the table, as snapshot ``batch_id``.
-
-    The batch is kept while it is merged, so its aggregation runs once.
-    """
+def land_versions(
+    spark: SparkSession, source: str, table: str, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Append all arriving fact rows, unchanged, to ``table``, in folders by year."""
+    year = F.when(F.col("year").rlike(FOUR_DIGITS), F.col("year")).otherwise("other")
+    rows = fact_stream(spark, source, max_files_per_trigger).withColumn("fact_year", year)
+    writer = rows.writeStream.format("parquet").partitionBy("fact_year").option("path", table).option("checkpointLocation", f"{table}/_progress")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def merge(previous: DataFrame | None) -> DataFrame:
-        return batch if previous is None else replace_by_key(previous, batch, key)
 
-    batch.persist()
-    try:
-        return snapshots.commit_version(spark, table, batch_id, merge)
-    finally:
-        batch.unpersist()
+def read_current_facts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per fact key: the latest of the versions that ``land_versions`` has appended."""
+    return latest_versions(spark.read.schema(FACT_SCHEMA).parquet(table).select(*FACT_COLUMNS))
 
 
-def upsert_current_facts(
+def run_sums(
     spark: SparkSession,
     source: str,
     table: str,
-    checkpoint: str,
+    sums: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the latest version of every fact key seen so far."""
-    stream = fact_stream(spark, source, max_files_per_trigger)
-    return _start(
-        stream,
-        lambda df, batch_id: merge_latest_batch(spark, table, df, batch_id),
-        checkpoint,
-        "append",
-        available_now,
-        "upsert_current_facts",
-    )
-
-
-def running_yearly_totals(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    checkpoint: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Keep ``table`` (year, units) equal to the totals over all facts read so far.
+    """Append ``sums(batch)`` of every micro-batch of facts to ``table``.
 
-    Rules as the batch yearly totals: swap repair, flag exactly 'false', the
-    placeholder state kept, unparsable units dropped. The state store holds
-    one running sum per year; each batch replaces the years it touched.
+    The number of the batch and the attempt are in the folder's name, not in the
+    rows, so that Spark compiles the plan once for all batches.
     """
-    facts = clean_facts(fact_stream(spark, source, max_files_per_trigger), flag_mode="false", drop_unassigned=False)
-    totals = yearly_totals(facts)
-    return _start(
-        totals,
-        lambda df, batch_id: replace_rows_batch(spark, table, df, batch_id, ["year"]),
-        checkpoint,
-        "update",
-        available_now,
-        "running_yearly_totals",
-    )
+
+    def append(batch: DataFrame, number: int) -> None:
+        sums(batch).write.parquet(f"{table}/batch={number}/attempt={time.time_ns()}")
+
+    writer = fact_stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", f"{table}/_progress").foreachBatch(append)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_batches(spark: SparkSession, table: str, keys: Sequence[str], value: str, schema: str) -> DataFrame:
+    """The appended sums (``keys`` and ``value``), one row per key and batch."""
+    rows = spark.read.schema(f"{schema}, {BATCH_FIELDS}").parquet(table)
+    return rows.groupBy("batch", *keys).agg(F.max_by(value, "attempt").alias(value))
+
+
+def running_yearly_totals(spark: SparkSession, source: str, table: str, **options) -> StreamingQuery:
+    """Keep the yearly totals of all facts read so far, by the rules of the batch job: swap repair, flag exactly 'false', placeholder state kept."""
+    return run_sums(spark, source, table, lambda facts: yearly_totals(clean_facts(facts, flag_mode="false", drop_unassigned=False)), **options)
+
+
+def read_yearly_totals(spark: SparkSession, table: str) -> DataFrame:
+    """``year, units`` over all batches."""
+    batches = read_batches(spark, table, ["year"], "units", "year int, units double")
+    return batches.groupBy("year").agg(F.sum("units").alias("units"))
 
 
 def running_opioid_series(
-    spark: SparkSession,
-    source: str,
-    catalog: DataFrame,
-    table: str,
-    checkpoint: str,
-    years: tuple[int, int] = DEFAULT_YEARS,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, catalog: DataFrame, table: str, years: tuple[int, int] = DEFAULT_YEARS, **options
 ) -> StreamingQuery:
-    """Keep ``table`` (item, values) equal to the national opioid series of all facts read.
+    """Keep the national opioid series of all facts read so far; the class list is a fixed lookup."""
+    keys = opioid_keys(catalog)
 
-    The class list is a fixed lookup joined to the stream (broadcast semi
-    join). The state store keeps the 27 running sums per package; each batch
-    replaces the series of the packages it touched.
-    """
-    facts = fact_key(clean_facts(fact_stream(spark, source, max_files_per_trigger)), "opioid")
-    kept = project_usage(filter_by_catalog(facts, opioid_keys(catalog)), item="item", area="state")
-    series = dense_series(kept, ["item"], years)
-    return _start(
-        series,
-        lambda df, batch_id: replace_rows_batch(spark, table, df, batch_id, ["item"]),
-        checkpoint,
-        "update",
-        available_now,
-        "running_opioid_series",
-    )
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current rows of a table of totals or series."""
-    return snapshots.read_latest(spark, table)
-
-
-def read_current_facts(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current rows of the fact table that ``upsert_current_facts`` keeps."""
-    return snapshots.read_parts(spark, table)
+    def series(facts: DataFrame) -> DataFrame:
+        kept = filter_by_catalog(fact_key(clean_facts(facts), "opioid"), keys)
+        return dense_series(project_usage(kept), ["item"], years)
+
+    return run_sums(spark, source, table, series, **options)
+
+
+def read_opioid_series(spark: SparkSession, table: str, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """``item, values`` over all batches."""
+    return collapse_series(read_batches(spark, table, ["item"], "values", "item string, values array<double>"), ["item"], years)

@@ -1,4 +1,4 @@
-"""Readers, writers and streaming jobs: round trips and restarts on invented files."""
+"""Readers and writers: round trips on invented files."""
 
 from __future__ import annotations
 
@@ -8,12 +8,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from dosetrend.operators import snapshots
 from dosetrend.operators.reference_data import clean_directory, parse_series_lines, population_long
 from dosetrend.operators.versions import latest_versions
-from dosetrend.plans.fact_jobs import yearly_totals
-from dosetrend.plans.trend_jobs import class_series
-from dosetrend.plans.tables import Tables
 from dosetrend.sources.readers import (
     number_lines,
     read_correlation_pairs,
@@ -23,9 +19,7 @@ from dosetrend.sources.readers import (
     read_utilization_csv,
 )
 from dosetrend.sources.writers import write_pair_lines, write_series_text
-from dosetrend.streaming.jobs import merge_latest_batch, read_current_facts, read_table, running_opioid_series, running_yearly_totals, upsert_current_facts
 
-from helpers import data_dir
 from helpers import assert_same_rows
 
 HEADER = (
@@ -136,63 +130,6 @@ def test_latest_version_ignores_order_and_splits(spark, small_dir):
     assert_same_rows(one.collect(), many.collect())
 
 
-def split_into_files(spark, small_dir, folder, parts):
-    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
-    pieces = facts.randomSplit([1.0] * parts, seed=42)
-    for i, piece in enumerate(pieces):
-        piece.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
-    return facts
-
-
-def test_streamed_current_facts_survive_restarts(spark, small_dir, tmp_path):
-    staging, arrivals = tmp_path / "staging", tmp_path / "arrivals"
-    arrivals.mkdir()
-    facts = split_into_files(spark, small_dir, str(staging), 4)
-    table, checkpoint = str(tmp_path / "current"), str(tmp_path / "ck")
-    # Files arrive in two waves; the job stops after each and restarts from its checkpoint.
-    for wave in ([0, 1], [2, 3]):
-        for i in wave:
-            for f in os.listdir(staging / f"part{i}"):
-                if f.endswith(".parquet"):
-                    os.link(staging / f"part{i}" / f, arrivals / f"p{i}-{f}")
-        upsert_current_facts(spark, str(arrivals), table, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert_same_rows(read_current_facts(spark, table).collect(), latest_versions(facts).collect())
-
-
-def test_replayed_batch_is_not_applied_twice(spark, small_dir, tmp_path):
-    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
-    first, second = facts.randomSplit([1.0, 1.0], seed=1)
-    table = str(tmp_path / "t")
-    merge_latest_batch(spark, table, first, 0)
-    merge_latest_batch(spark, table, second, 1)
-    merge_latest_batch(spark, table, second, 1)
-    assert snapshots.committed_versions(spark, table) == [0, 1]
-    assert_same_rows(read_current_facts(spark, table).collect(), latest_versions(facts).collect())
-
-
-def test_a_batch_rewrites_only_the_parts_of_its_years(spark, small_dir, tmp_path):
-    facts = read_utilization(spark, os.path.join(small_dir, "utilization.parquet"))
-    table = str(tmp_path / "t")
-    merge_latest_batch(spark, table, facts, 0)
-    before = set(read_current_facts(spark, table).inputFiles())
-    merge_latest_batch(spark, table, facts.where("year = '2015'"), 1)
-    after = set(read_current_facts(spark, table).inputFiles())
-    rewritten = {os.path.dirname(f).rpartition("=")[2] for f in before - after}
-    assert len(rewritten) == 1 and len(before & after) > 10
-    assert_same_rows(read_current_facts(spark, table).collect(), latest_versions(facts).collect())
-
-
-def test_streamed_totals_and_series_match_batch(spark, small_dir, tmp_path):
-    split_into_files(spark, small_dir, str(tmp_path / "arrivals"), 3)
-    source = str(tmp_path / "arrivals" / "part*")
-    totals, series = str(tmp_path / "totals"), str(tmp_path / "series")
-    running_yearly_totals(spark, source, totals, str(tmp_path / "ck1"), max_files_per_trigger=1).awaitTermination()
-    t = Tables(spark, data_dir("sf0.001"))
-    running_opioid_series(spark, source, t.opioid_catalog(), series, str(tmp_path / "ck2"), max_files_per_trigger=1).awaitTermination()
-    assert_same_rows(read_table(spark, totals).collect(), yearly_totals(spark, small_dir).collect())
-    assert_same_rows(read_table(spark, series).collect(), class_series(t, "opioid", "national").collect())
-
-
 def test_series_export_round_trip(spark, small_dir):
     from dosetrend.plans.fact_jobs import export_series_text
     from dosetrend.plans.trend_jobs import build_trends_opioid_national
