@@ -131,7 +131,8 @@ def _top(series: DataFrame, keys: list[str]) -> DataFrame:
     return top_k_series(series, keys, DEFAULT_K, YEARS).select(*keys, "values")
 
 
-def _topk_national_pairs(t: Tables) -> DataFrame:
+def topk_national_pairs(t: Tables) -> DataFrame:
+    """Correlations of the ten largest national series of each class."""
     left = shares(_top(class_series(t, "opioid", "national"), ["item"]))
     right = shares(_top(class_series(t, "nonopioid", "national"), ["item"]))
     return pair_correlations(left, right, ["item"], ["item"], YEARS)
@@ -140,14 +141,14 @@ def _topk_national_pairs(t: Tables) -> DataFrame:
 def corr_topk_national(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest opioid national series against the ten largest non-opioid ones."""
     t = tables_with_series(spark, root)
-    out = t.persist(_topk_national_pairs(t), "corr_topk_national")
+    out = t.persist(topk_national_pairs(t), "corr_topk_national")
     _write_matrix(t, out, "left_item", "right_item", "corr_topk_national_matrix")
     return out
 
 
 def correlation_matrix_topk_national(spark: SparkSession, root: str) -> DataFrame:
     """Grid of the top-ten national study: a row per opioid package, a column per non-opioid key."""
-    return correlation_matrix(_topk_national_pairs(tables_with_series(spark, root)), "left_item", "right_item")
+    return correlation_matrix(topk_national_pairs(tables_with_series(spark, root)), "left_item", "right_item")
 
 
 def _state_top_pairs(t: Tables, right_class: str | None) -> DataFrame:
