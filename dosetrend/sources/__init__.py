@@ -3,6 +3,7 @@
 from dosetrend.sources.readers import (
     read_correlation_pairs,
     read_headed_series,
+    read_keyed_series,
     read_ndc_directory,
     read_ndc_directory_csv,
     read_opioid_catalog,
@@ -26,6 +27,7 @@ from dosetrend.sources.writers import (
 __all__ = [
     "read_correlation_pairs",
     "read_headed_series",
+    "read_keyed_series",
     "read_ndc_directory",
     "read_ndc_directory_csv",
     "read_opioid_catalog",

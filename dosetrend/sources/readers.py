@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dosetrend.constants import DEFAULT_YEARS
 from dosetrend.functions.parsing import parse_double
 from dosetrend.sources.schemas import (
     DIRECTORY_SCHEMA,
@@ -172,6 +173,22 @@ def read_headed_series(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*[cell(F.lit(key)).alias(key) for key in keys], F.transform(years, lambda year: parse_double(cell(year))).alias("values"))
 
 
+def read_keyed_series(spark: SparkSession, path: str, keys: Sequence[str], years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """Headerless series lines whose first fields are the declared ``keys``: the keys as text, then ``values``.
+
+    Nothing is guessed from the fields, so a numeric area code stays a key with
+    its leading zeros. A line with another number of fields than the keys
+    and one value per year is returned whole as ``rejected``, with null keys and
+    values; ``rejected`` is null for all other lines. Unreadable values are null.
+    """
+    fields = F.split("value", ",", -1)
+    fits = F.size("fields") == len(keys) + years[1] - years[0] + 1
+    lines = spark.read.text(path).select("value", fields.alias("fields"))
+    values = F.transform(F.slice("fields", len(keys) + 1, years[1] - years[0] + 1), lambda v: parse_double(v))
+    named = [F.when(fits, F.get("fields", place)).alias(key) for place, key in enumerate(keys)]
+    return lines.select(*named, F.when(fits, values).alias("values"), F.when(~fits, F.col("value")).alias("rejected"))
+
+
 def read_correlation_pairs(spark: SparkSession, path: str, keys: Sequence[str] = ("left_item", "right_item")) -> DataFrame:
     """Pair files ``left,right,r`` with a declared schema; ``keys`` names the fields before ``r``.
 

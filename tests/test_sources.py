@@ -13,6 +13,7 @@ from dosetrend.operators.versions import latest_versions
 from dosetrend.sources.readers import (
     number_lines,
     read_correlation_pairs,
+    read_keyed_series,
     read_ndc_directory_csv,
     read_series_text,
     read_utilization,
@@ -109,6 +110,14 @@ def test_archive_lines_layouts_and_bad_lines(spark):
     assert got[7].reason == "bad_width"
 
 
+def test_declared_keys_stay_text(spark, tmp_path):
+    (tmp_path / "part").write_text("11,01,1.5,NaN\n11,CA,2.0,x\n11,02,3.0\n,03,1,2,3\n")
+    got = read_keyed_series(spark, str(tmp_path), ["item", "area"], (2001, 2002)).collect()
+    assert [(r["item"], r["area"], str(r["values"]), r["rejected"]) for r in got] == [
+        ("11", "01", "[1.5, nan]", None), ("11", "CA", "[2.0, None]", None), (None, None, "None", "11,02,3.0"), (None, None, "None", ",03,1,2,3")
+    ]
+
+
 def test_pair_lines_with_trailing_tab_read_back(spark, tmp_path):
     pairs = spark.createDataFrame([("1", "2", 0.25), ("1", "3", None)], "left_item string, right_item string, corr double")
     path = str(tmp_path / "pairs")
