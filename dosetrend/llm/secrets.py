@@ -22,12 +22,16 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
+SPAN = "struct<start: int, order: int, end: int, kind: string, first_byte: int, last_byte: int>"
+#: Items whose results are added to one list.
+CHUNK = 256
+
 WINDOW = 20
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 NEVER = 9.0
 #: Bits per character that the best window of a run must reach, by the run's characters.
-LIMITS = [(r"^[0-9]+$", NEVER), (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0), (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.6), (r"^(?=.*[a-z].*[A-Z].*[a-z].*[A-Z])", 3.9)]
+LIMITS = [(r"^[0-9]+$", NEVER), (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0), (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.6), (r"^[^a-z]*[a-z][^A-Z]*[A-Z][^a-z]*[a-z][^A-Z]*[A-Z]", 3.9)]
 ALLOWED = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|x{6}|0{8}|12345678|abcdefgh"
 
 
@@ -39,7 +43,7 @@ def window_entropy(run: Column) -> Column:
     and one out, so two counts and two terms change.
     """
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
-    symbols = F.transform(F.sequence(F.lit(1), F.length(run)), lambda at: F.instr(F.lit(ALPHABET), F.substring(run, at, F.lit(1))))
+    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(ALPHABET), character))
     before = F.concat(F.array_repeat(F.lit(0), WINDOW), symbols)
     moves = F.slice(F.arrays_zip(symbols.alias("came"), before.alias("gone")), 1, F.length(run))
 
@@ -76,28 +80,48 @@ def suspicious(run: Column) -> Column:
     return (limit < NEVER) & ~run.rlike(ALLOWED) & (window_entropy(run) >= limit)
 
 
+def gather(items: Column, start: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """The list that ``step`` builds up over the items in order.
+
+    ``step`` takes a state, of a place ``at`` and the list ``found`` so far,
+    and an item. Every ``CHUNK`` items start a new list, as adding to a list copies it.
+    """
+    empty = F.array().cast(f"array<{kind}>")
+    chunk = F.sequence(F.lit(0), F.greatest(F.floor((F.size(items) - 1) / CHUNK).cast("int"), F.lit(0)))
+    chunks = F.transform(chunk, lambda k: F.slice(items, k * CHUNK + 1, F.lit(CHUNK)))
+
+    def run(lists: Column, part: Column) -> Column:
+        state = F.struct(F.element_at(lists, -1)["at"].alias("at"), empty.alias("found"))
+        return F.concat(lists, F.array(F.aggregate(part, state, step)))
+
+    return F.aggregate(chunks, F.array(F.struct(start.alias("at"), empty.alias("found"))), run)
+
+
 def find_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column], signs: Sequence[str] = ()) -> Column:
     """Spans of the pattern's leftmost, non-overlapping matches that pass ``keep(match)``.
 
     Each extracted piece reaches from the end of the last match to the end of
-    the next, so the pieces' lengths add up to positions in code points, and
-    the text is scanned once, without a second start from any place. Texts
+    the next, so the pieces' lengths add up to positions in code points and in
+    bytes, and the text is scanned once, without a second start from any place. Texts
     that hold none of ``signs``, of which every match has one, are not scanned.
     """
     pieces = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?(?:{pattern})"), F.lit(0))
     if signs:
         pieces = F.when(reduce(or_, [F.contains(text, F.lit(s)) for s in signs]), pieces).otherwise(F.array().cast("array<string>"))
-    empty = F.expr("struct(0 AS at, CAST(array() AS array<struct<start: int, order: int, end: int, kind: string>>) AS found)")
 
     def step(state: Column, piece: Column) -> Column:
         match = F.regexp_extract(piece, pattern, 0)
-        end = state["at"] + F.length(piece)
+        at = state["at"]
+        end, last = at["end"] + F.length(piece), at["last"] + F.octet_length(piece)
         span = F.struct(
-            (end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), F.lit(kind).alias("kind")
-        )
-        return F.struct(end.alias("at"), F.when(keep(match), F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+            (end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), F.lit(kind).alias("kind"),
+            (last - F.octet_length(match)).alias("first_byte"), last.alias("last_byte"),
+        )
+        found = F.when(keep(match), F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(F.struct(end.alias("end"), last.alias("last")).alias("at"), found.alias("found"))
 
-    return F.aggregate(pieces, empty, step, lambda state: state["found"])
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("last"))
+    return F.flatten(gather(pieces, start, SPAN, step)["found"])
 
 
 def all_spans(text: Column) -> Column:
@@ -115,8 +139,8 @@ def all_spans(text: Column) -> Column:
 def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with its ``spans``, by start and then kind.
 
-    A span has start and end in code points (end exclusive) and its kind:
-    ``assign``, ``access``, ``hex`` or ``entropy``. Null and empty texts have
+    A span has start and end in code points (end exclusive), the same in bytes
+    of UTF-8 (``first_byte`` and ``last_byte``), and its kind: ``assign``, ``access``, ``hex`` or ``entropy``. Null and empty texts have
     no spans. Only the key and the spans are returned.
     """
     return docs.select(key, all_spans(F.coalesce(F.col(text), F.lit(""))).alias("spans"))
@@ -129,14 +153,15 @@ def redact(docs: DataFrame, mark: str, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     spans = docs.withColumn("_spans", all_spans(whole))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    data = whole.cast("binary")  # a part of a text is found at once by its bytes, by characters only from the start
 
     def step(state: Column, span: Column) -> Column:
-        before = F.substring(whole, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, F.lit(mark)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    cut = F.aggregate(
-        "_spans", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(whole, s["at"] + 1, F.length(whole)))
-    )
+        before = F.substring(data, state["at"] + 1, span["first_byte"] - state["at"]).cast("string")
+        parts = F.when(span["first_byte"] >= state["at"], F.concat(state["found"], F.array(before, F.lit(mark)))).otherwise(state["found"])
+        return F.struct(F.greatest(state["at"], span["last_byte"]).alias("at"), parts.alias("found"))
+
+    lists = gather(F.col("_spans"), F.lit(0), "string", step)
+    cut = F.transform(F.array(lists), lambda found: F.concat(
+        F.array_join(F.flatten(found["found"]), ""), F.substring(data, F.element_at(found, -1)["at"] + 1, F.octet_length(data)).cast("string")
+    ))[0]
     return spans.withColumn(text, F.when(F.size("_spans") > 0, cut).otherwise(F.col(text))).drop("_spans")
