@@ -27,6 +27,7 @@ PRIOR_SHARE = 0.05
 LEAST_Z = 4.0
 #: What every word costs a segment, so that chance finds end it.
 COST = 0.25
+SEGMENT = pa.struct([("first_byte", pa.int64()), ("last_byte", pa.int64()), ("weight", pa.float64())])
 
 
 @dataclass
@@ -72,34 +73,37 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(high - low)) for start, end, low, high, _ in found]
 
 
-def _documents(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First and last row, word hashes and their rows, slice by slice."""
+def _documents(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First and last row, word hashes, their rows, and their first and last bytes in their texts, slice by slice."""
     data, offsets = flat_bytes(batch.column(text))
     for start, end in slices(offsets):
         own = offsets[start : end + 1]
         lower = lower_ascii(data[own[0] : own[-1]])
         starts, ends, rows = tokens(lower, own - own[0])
-        yield start, end, span_hashes(BYTE_CODES[lower], starts, ends), rows
+        yield start, end, span_hashes(BYTE_CODES[lower], starts, ends), rows, np.stack([starts, ends]) - (own - own[0])[rows]
 
 
 def _segments(docs: DataFrame, key: str, text: str, model) -> DataFrame:
-    """``key``, number of words and the scores of the maximal segments of every document."""
+    """``key``, number of words and the maximal segments of every document, with their first and last bytes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, hashes, rows in _documents(batch, text):
+            for start, end, hashes, rows, places in _documents(batch, text):
                 scores = model.value.token_scores(hashes)
                 bounds = np.searchsorted(rows, np.arange(end - start + 1))
                 hot = np.zeros(end - start, bool)
                 hot[rows[scores > 0]] = True
-                lists = [[s for *_, s in maximal_segments(scores[a:b])] if h else [] for a, b, h in zip(bounds, bounds[1:], hot)]
+                lists = [
+                    [(places[0, a + first], places[1, a + last - 1], s) for first, last, s in maximal_segments(scores[a:b])] if h else []
+                    for a, b, h in zip(bounds, bounds[1:], hot)
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(start, end - start), pa.array(np.diff(bounds)), pa.array(lists, pa.list_(pa.float64()))],
+                    [batch.column(key).slice(start, end - start), pa.array(np.diff(bounds)), pa.array(lists, pa.list_(SEGMENT))],
                     names=[key, "n_words", "segments"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, n_words long, segments array<double>")
+    return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, n_words long, segments array<struct<first_byte: long, last_byte: long, weight: double>>")
 
 
 def _word_counts(docs: DataFrame, text: str, label: str) -> DataFrame:
@@ -108,7 +112,7 @@ def _word_counts(docs: DataFrame, text: str, label: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(label).to_numpy(zero_copy_only=False)
-            for start, _, hashes, rows in _documents(batch, text):
+            for start, _, hashes, rows, _ in _documents(batch, text):
                 order = np.lexsort((rows, hashes))
                 hashes, rows = hashes[order], rows[order]
                 fresh = np.r_[True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])][: len(rows)]
@@ -158,7 +162,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     words = counts["word"].to_numpy(np.int64).view(np.uint64)
     model = ToxicityModel(*_weights(words, counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)))
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    seen = _segments(rows, key, text, shared).join(F.broadcast(picked), key).toPandas()
+    seen = _segments(rows, key, text, shared).withColumn("segments", F.col("segments.weight")).join(F.broadcast(picked), key).toPandas()
     toxic = seen["_label"].to_numpy(float)
     best = np.array([max(s, default=0.0) if s is not None and len(s) else 0.0 for s in seen["segments"]])
     chance = (toxic == 0) & (best > 0)
@@ -175,14 +179,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Probability that a document is toxic, and its number of toxic passages.
+    """Probability that a document is toxic, and its toxic passages.
 
-    Null and empty texts have no passages and get the model's lowest score.
-    Returns key, score and n_passages, one row per input row.
+    ``passages`` are the significant ones: ``first_byte`` and ``last_byte``
+    (exclusive) in the text's UTF-8, and ``strength``, by which a passage beats
+    what chance makes of so many words. Null and empty texts have none and get the
+    model's lowest score. Returns key, score and passages, one row per input row.
     """
     segments = _segments(docs, key, text, docs.sparkSession.sparkContext.broadcast(model))
     chance = F.log(F.lit(model.scale) * F.greatest("n_words", F.lit(1)))
-    excess = F.filter(F.transform("segments", lambda s: s * model.decay - chance), lambda e: e > 0)
-    total = F.aggregate(excess, F.lit(0.0), lambda a, e: a + e)
+    found = F.transform(
+        "segments", lambda s: F.struct(s["first_byte"].alias("first_byte"), s["last_byte"].alias("last_byte"), (s["weight"] * model.decay - chance).alias("strength"))
+    )
+    passages = segments.select(key, F.filter(found, lambda p: p["strength"] > 0).alias("passages"))
+    total = F.aggregate("passages.strength", F.lit(0.0), lambda a, e: a + e)
     score = 1 / (1 + F.exp(-(F.least(F.greatest(total * model.slope + model.offset, F.lit(-30.0)), F.lit(30.0)))))
-    return segments.select(key, score.alias("score"), F.size(excess).alias("n_passages"))
+    return passages.select(key, score.alias("score"), "passages")

@@ -136,6 +136,9 @@ def test_models_learn_from_labels(spark):
     model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 300"))
     scored = toxicity.score_toxicity(docs, model).join(docs, "doc_id").where("doc_id BETWEEN 300 AND 399").collect()
     assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
+    for r in scored:
+        marked = [r["text"].encode()[p["first_byte"] : p["last_byte"]].decode() for p in r["passages"]]
+        assert all(m.startswith("nastyword") and m.endswith("nastyword") for m in marked) and len(marked) == r["toxic"]
     found = language.label_languages(docs, language.fit_language(docs.where("doc_id < 300")))
     assert found.where((F.col("doc_id") < 900) & (F.col("lang_pred") != F.col("lang"))).count() == 0
     assert {r["lang_pred"] for r in found.where("doc_id >= 900").collect()} == {"und"}
