@@ -2,7 +2,8 @@
 
 A class list is small next to the facts, but it is still data that grows, so
 it is broadcast only after its distinct key count has been checked against
-``max_broadcast_keys``; above that the filter runs as a shuffled semi join.
+``max_broadcast_keys``; above that the filter runs as a shuffled semi join over the
+few rows that a broadcast map of key bits lets through.
 Either way the join is a *semi* join: list attributes are never carried into
 the facts, and a code listed twice never doubles a fact.
 """
@@ -24,6 +25,9 @@ from dosetrend.functions.keys import (
 # strings stay well under a hundred megabytes on every executor.
 MAX_BROADCAST_KEYS = 5_000_000
 
+# Largest map of key bits that is broadcast (256 MB); longer lists share bits, which drops fewer rows.
+MAX_KEY_BITS = 1 << 31
+
 KEY_RULES = ("package", "segment", "canonical")
 
 
@@ -101,12 +105,38 @@ def broadcast_if_bounded(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) ->
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def drop_unlisted(df: DataFrame, keys: DataFrame, on: str, count: int) -> DataFrame:
+    """Drop most rows whose key is not among the ``count`` distinct ``keys``, without moving any row.
+
+    Every listed key sets one bit, found by its hash, in a map of at least
+    eight bits a key, which is broadcast in pieces of 4 KB. A row stays if its
+    key's bit is set, so all listed keys stay and about one in eight others. A
+    class list takes one byte a key here and forty as text.
+    """
+    bits = min(max(8 * count, 1), MAX_KEY_BITS)
+    place = F.pmod(F.xxhash64(on), F.lit(bits))
+    marks = keys.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    placed = df.withColumn("_place", place).withColumn("_bucket", F.bitmap_bucket_number("_place"))
+    found = placed.join(F.broadcast(marks), "_bucket")
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(bitmap_bit_position(_place) / 8 as int) + 1, 1)), 16, 10) as int)")
+    is_set = F.getbit(byte, (F.bitmap_bit_position("_place") % 8).cast("int")) == 1
+    return found.where(is_set).select(*df.columns)
+
+
 def filter_by_catalog(
     df: DataFrame,
     keys: DataFrame,
     on: str = "item",
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Keep the rows of ``df`` whose key is in ``keys`` (a left semi join)."""
-    right = keys.select(F.col(on)).distinct()
-    return df.join(broadcast_if_bounded(right, max_broadcast_keys), on=on, how="left_semi")
+    """Keep the rows of ``df`` whose key is in ``keys`` (a left semi join).
+
+    A list beyond the broadcast bound is joined by a shuffle, after most rows
+    of other classes have been dropped where they lie.
+    """
+    right = keys.select(F.col(on)).where(F.col(on).isNotNull()).distinct()
+    count = right.count()
+    if count <= max_broadcast_keys:
+        return df.join(F.broadcast(right), on=on, how="left_semi")
+    return drop_unlisted(df, right, on, count).join(right, on=on, how="left_semi")
