@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosetrend.constants import DEFAULT_K, DEFAULT_YEARS, FACT_KEY
+from dosetrend.constants import DEFAULT_K, DEFAULT_YEARS
 from dosetrend.functions.keys import (
     canonical_directory_key,
     canonical_segment_key,
@@ -39,7 +39,7 @@ def land_facts(t: Tables) -> tuple[DataFrame, DataFrame]:
 
     One classification feeds both writes; each write re-reads the source
     instead of caching it, which is cheaper than holding the facts in memory
-    at scale. Both tables are replaced on rerun.
+    at scale. A rerun writes both tables to new folders, which readers then find.
     """
     classified = classify_facts(t.utilization())
     valid = t.persist(valid_facts(classified), "facts", partition_by=["year"])

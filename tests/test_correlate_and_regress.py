@@ -255,3 +255,12 @@ def test_predictions_and_diagnostics(spark):
         assert r.durbin_watson == pytest.approx(float((np.diff(e) ** 2).sum() / ssr), rel=1e-7)
         assert r.skew == pytest.approx(m3 / m2**1.5, rel=1e-6, abs=1e-9)
         assert r.kurtosis == pytest.approx(m4 / m2**2, rel=1e-6)
+
+
+def test_a_missing_number_stays_nan_in_every_statistic(spark):
+    values = [float(i * i) for i in range(N)]
+    values[20] = float("nan")
+    fit = fit_trend(frame(spark, [("nan", values), ("line", [2.0 * i for i in range(N)])]), ["item"], YEARS, 2007, 2017)
+    rows = {r["item"]: r for r in trend_inference(fit, YEARS, 2007, 2017).collect()}
+    assert all(math.isnan(rows["nan"][c]) for c in ("slope", "r2", "t", "p", "ci_low", "ci_high", "f"))
+    assert rows["line"]["slope"] == pytest.approx(2.0) and rows["line"]["t"] is None
