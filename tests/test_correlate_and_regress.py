@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -264,3 +265,17 @@ def test_a_missing_number_stays_nan_in_every_statistic(spark):
     rows = {r["item"]: r for r in trend_inference(fit, YEARS, 2007, 2017).collect()}
     assert all(math.isnan(rows["nan"][c]) for c in ("slope", "r2", "t", "p", "ci_low", "ci_high", "f"))
     assert rows["line"]["slope"] == pytest.approx(2.0) and rows["line"]["t"] is None
+
+
+@pytest.mark.parametrize("below", [None, -0.89])
+def test_pairs_are_scored_by_methods_that_the_jvm_compiles(spark, capsys, below):
+    """The JVM only interprets methods of over 8,000 bytes, which made a pair take twenty times as long."""
+    rng = random.Random(8)
+    left, right = frame(spark, random_series(rng, 9, "L")), frame(spark, random_series(rng, 9, "R"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pair_correlations(left, right, ["item"], years=YEARS, below=below).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
