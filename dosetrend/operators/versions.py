@@ -6,10 +6,10 @@ idempotent, so the merge does not depend on row order or on how the input
 is split, and merging the same rows twice changes nothing, which is what
 makes replays of a streaming batch harmless.
 
-The plan is one aggregation of ``max_by(row, struct(order...))`` per key,
-partial on the map side: each task keeps only its own latest row per key
-before the shuffle, so a key repeated millions of times costs one row per
-task in the exchange. Rows that tie on the whole version are copies of one
+The rows are dealt out by key first, and each task then aggregates
+``max_by(row, struct(order...))`` over its share. Spark sorts rows to
+aggregate them by such a buffer; before the exchange it would sort whole input
+splits, nearly all in vain, as most keys have a single version. Rows that tie on the whole version are copies of one
 delivered row, so which of them ``max_by`` keeps does not matter. (Comparing
 only the version, rather than the whole row, is about a third cheaper than
 a maximum over the packed row.)
@@ -38,5 +38,5 @@ def latest_versions(
     rest = [c for c in columns if c not in key]
     row = F.struct(*[F.col(c) for c in rest])
     version = F.struct(*[F.col(c) for c in order])
-    best = df.groupBy(*key).agg(F.max_by(row, version).alias("_v"))
+    best = df.repartition(*key).groupBy(*key).agg(F.max_by(row, version).alias("_v"))
     return best.select(*[F.col(c) if c in key else F.col("_v." + c).alias(c) for c in columns])
