@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from dosetrend.functions.stats import t_quantile, t_two_sided_p
-from dosetrend.operators.correlate import PAIRS_PER_TASK, correlation_matrix, label_pairs, opposed_candidates, pair_correlations, plan_tiles, standardize
+from dosetrend.operators.correlate import PAIRS_PER_TASK, correlation_matrix, even_slices, label_pairs, opposed_candidates, pair_correlations, plan_tiles, standardize
 from dosetrend.operators.regress import fit_trend, predict_trend, residual_diagnostics, trend_inference
 
 YEARS = (1992, 2018)
@@ -138,6 +138,15 @@ def test_few_pairs_become_candidates(spark):
     assert len(candidates) < 0.1 * 400 * 300
 
 
+def test_every_core_scores_as_many_slices_of_pairs():
+    for cores in (1, 8, 12):
+        for pairs in (0, 1_000, 83_000_000, 640_000_000):
+            slices = even_slices(pairs, cores)
+            assert slices >= cores and slices % cores == 0
+            assert pairs <= slices * PAIRS_PER_TASK
+            assert slices == cores or pairs > (slices - cores) * PAIRS_PER_TASK
+
+
 def test_tasks_keep_their_size_when_both_sides_double():
     for n_small, n_big in ((10, 10), (300_000, 300_000), (300_000, 5_000_000), (1_000_000, 4_000_000)):
         for times in (1, 2, 4):
