@@ -32,7 +32,7 @@ from dosetrend.operators.clean import clean_facts, project_usage
 from dosetrend.operators.series import collapse_series, dense_series
 from dosetrend.operators.versions import latest_versions
 from dosetrend.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
-from dosetrend.sources.writers import unsorted_folders
+from dosetrend.sources.writers import unsorted_session
 
 BATCH_FIELDS = "batch long, attempt long"
 
@@ -50,10 +50,9 @@ def land_versions(
 ) -> StreamingQuery:
     """Append all arriving fact rows, unchanged, to ``table``, in folders by year."""
     year = F.when(F.col("year").rlike(FOUR_DIGITS), F.col("year")).otherwise("other")
-    rows = fact_stream(spark, source, max_files_per_trigger).withColumn("fact_year", year)
+    rows = fact_stream(unsorted_session(spark), source, max_files_per_trigger).withColumn("fact_year", year)
     writer = rows.writeStream.format("parquet").partitionBy("fact_year").option("path", table).option("checkpointLocation", f"{table}/_progress")
-    with unsorted_folders(spark):  # a stream keeps the settings that it starts with
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_current_facts(spark: SparkSession, table: str) -> DataFrame:

@@ -14,6 +14,8 @@ from dosetrend.plans.fact_jobs import yearly_totals
 from dosetrend.plans.tables import Tables
 from dosetrend.plans.trends import build_trends
 from dosetrend.sources.readers import read_utilization
+from dosetrend.sources.writers import OPEN_FILES
+from dosetrend.streaming import jobs
 from dosetrend.streaming.deliveries import add_deliveries, delivered_series, delivery_report
 from dosetrend.streaming.jobs import land_versions, read_current_facts, read_opioid_series, read_yearly_totals, running_opioid_series, running_yearly_totals
 
@@ -48,6 +50,19 @@ def _arrivals(spark, small_dir, folder, parts):
     return facts
 
 
+def test_landed_batches_are_written_without_sorting_them_by_year(spark, small_dir, tmp_path, monkeypatch):
+    facts = _arrivals(spark, small_dir, str(tmp_path / "arrivals"), 1)
+    setting, sessions, stream = "spark.sql.maxConcurrentOutputFileWriters", [], jobs.fact_stream
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(jobs, "fact_stream", lambda session, *rest: sessions.append(session) or stream(session, *rest))
+    table = str(tmp_path / "versions")
+    land_versions(spark, str(tmp_path / "arrivals" / "part*"), table).awaitTermination()
+    assert int(sessions[0].conf.get(setting)) == OPEN_FILES  # still so when the batches are written
+    assert sessions[0].conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(table).count() == facts.count()
+
+
 def test_a_new_session_takes_only_new_files(spark, small_dir, tmp_path):
     facts = _arrivals(spark, small_dir, str(tmp_path / "staging"), 2)
     table = tmp_path / "tables" / "utilization.parquet"
