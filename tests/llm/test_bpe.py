@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from dosetrend.llm.bpe import WordTokenizer, decode_tokens, encode_texts
+from dosetrend.llm.bpe import SLICE_TEXT, WordTokenizer, decode_tokens, encode_texts
+from dosetrend.llm.text_hashing import text_slices
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 ODD = [
@@ -46,3 +49,16 @@ def test_columns_round_trip(spark):
         assert row["token_ids"] == want
         assert row["decoded"] == library.decode(want, skip_special_tokens=False)
     assert encode_texts(docs.limit(0), PATH).count() == 0
+
+
+def test_a_slice_of_texts_takes_little_memory():
+    with open(PATH, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    batch = pa.RecordBatch.from_pydict({"text": ["some words that many texts hold " * 60] * 1_000})
+    tokenizer.encode(["some words"])  # tables that are made once
+    tracemalloc.start()
+    for part in text_slices(batch, "text", SLICE_TEXT):
+        tokenizer.encode(part.column("text").to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6, peak
