@@ -15,7 +15,7 @@ from helpers import assert_same_rows
 
 def test_release_is_replaced_whole_or_not_at_all(spark, small_dir, tmp_path, monkeypatch):
     for name in ("utilization", "opioid_catalog", "ndc_directory"):
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     root = str(tmp_path)
     with pytest.raises(LookupError):
         release.open_release(spark, root)

@@ -17,7 +17,7 @@ from helpers import assert_same_rows
 
 def _copy(source: str, target) -> str:
     for name in ("utilization", "opioid_catalog", "ndc_directory"):
-        shutil.copy(os.path.join(source, f"{name}.parquet"), target / f"{name}.parquet")
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), target / f"{name}.parquet")
     return str(target)
 
 
