@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -80,3 +81,16 @@ def test_linked_sets_share_enough_of_their_lowest_shingles(percent):
             shown, spare = jaccard_join.prefix_length(np.array([len(s) for s in sets]), percent)
             low = [set(np.sort(s)[:n].tolist()) for s, n in zip(sets, shown)]
             assert all(len(own - other) <= most for own, other, most in zip(low, low[::-1], spare))
+
+
+def test_single_values_are_found_without_sorting_all_at_once():
+    rng = np.random.default_rng(5)
+    values = rng.integers(-(1 << 62), 1 << 62, 1_000_000)
+    values = np.r_[values, values[::3]]
+    tracemalloc.start()
+    found = jaccard_join.places_of_single(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    _, first, times = np.unique(values, return_index=True, return_counts=True)
+    assert np.array_equal(np.sort(found), np.sort(first[times == 1]))
+    assert peak < 2 * values.nbytes
